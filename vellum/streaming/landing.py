@@ -15,11 +15,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vellum.plans.landing import INGEST_COLUMNS, validate_landed_rows
-from vellum.sources.landed import scan_with_targets
+from vellum.plans.landing import INGEST_COLUMNS, IngestOutputs, ingest_landed_files
 
 
 @dataclass
@@ -38,18 +36,14 @@ class LandingBatchWriter:
         self.tables = tables
 
     def __call__(self, files: DataFrame, batch_id: int) -> None:
-        files = files.persist()
-        try:
-            scan = scan_with_targets(files, self.targets, with_path=True)
-            checked = validate_landed_rows(scan.rows).persist()
-            part = f"batch={batch_id}"
-            scan.audit.write.mode("overwrite").parquet(f"{self.tables.audit}/{part}")
-            scan.left_out.write.mode("overwrite").parquet(f"{self.tables.left_out}/{part}")
-            checked.where(F.col("reason").isNull()).write.mode("overwrite").parquet(f"{self.tables.clean}/{part}")
-            checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{self.tables.rejected}/{part}")
-            checked.unpersist()
-        finally:
-            files.unpersist()
+        part = f"batch={batch_id}"
+        outputs = IngestOutputs(
+            f"{self.tables.audit}/{part}",
+            f"{self.tables.left_out}/{part}",
+            f"{self.tables.clean}/{part}",
+            f"{self.tables.rejected}/{part}",
+        )
+        ingest_landed_files(files, self.targets, outputs, mode="overwrite")
 
 
 def start_landing_stream(files: DataFrame, targets: list[tuple[str, str]], tables: LandingTables, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
