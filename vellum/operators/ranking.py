@@ -12,7 +12,9 @@ its sorted partition comes from ``monotonically_increasing_id``; per
 (partition, group) the first position and the row count are aggregated, and a
 small window over those summaries (one row per partition a group touches)
 gives the number of the group's rows in earlier partitions. The rank is the
-local offset plus that count.
+local offset plus that count. The sorted, positioned rows are checkpointed
+to the shared checkpoint folder once, so both uses see the same positions
+and the sort is not repeated.
 """
 
 from __future__ import annotations
@@ -23,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vellum.functions.columns import as_column
+from vellum.sources.workspace import ensure_checkpoint_dir
 
 _LOW_BITS = 33
 
@@ -38,9 +41,12 @@ def rank_within_groups(df: DataFrame, group: str, order: Sequence[Column], rank_
     """Number all rows of each group 1, 2, 3, ... by ``order`` (ties broken
     arbitrarily, so make ``order`` total when ranks must be reproducible)."""
     g = as_column(group)
+    ensure_checkpoint_dir(df.sparkSession)
     positioned = df.orderBy(g.asc_nulls_first(), *order).withColumn("_pos", F.monotonically_increasing_id())
-    positioned = positioned.withColumn("_part", F.shiftright("_pos", _LOW_BITS)).withColumn(
-        "_idx", F.col("_pos").bitwiseAND(F.lit((1 << _LOW_BITS) - 1))
+    positioned = (
+        positioned.withColumn("_part", F.shiftright("_pos", _LOW_BITS))
+        .withColumn("_idx", F.col("_pos").bitwiseAND(F.lit((1 << _LOW_BITS) - 1)))
+        .checkpoint()
     )
     spans = positioned.groupBy("_part", g.alias("_grp")).agg(
         F.min("_idx").alias("_first"), F.count(F.lit(1)).alias("_n")

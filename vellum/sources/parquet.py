@@ -9,6 +9,7 @@ the columns and row groups a later step needs are read.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 WRITE_MODES = ("errorifexists", "error", "overwrite", "append", "ignore")
@@ -25,7 +26,12 @@ def list_matching_files(spark: SparkSession, pattern: str) -> list[str]:
     Listing goes through Spark's file index (the same one a scan uses), so
     only file metadata is read; ``inputFiles`` never opens file contents.
     """
-    files = spark.read.format("binaryFile").load(pattern).inputFiles()
+    try:
+        files = spark.read.format("binaryFile").load(pattern).inputFiles()
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            raise FileNotFoundError(f"no file matches {pattern!r}") from exc
+        raise
     if not files:
         raise FileNotFoundError(f"no file matches {pattern!r}")
     return sorted(files)
