@@ -47,9 +47,12 @@ CHANGE_OPS = ("U", "D")
 
 
 def distinct_changes(updates: DataFrame) -> DataFrame:
-    """Each change once (rows equal in ``update_id`` are copies), with its
-    normalised op in ``op_code``."""
-    return updates.dropDuplicates(["update_id"]).withColumn("op_code", fold_code("op"))
+    """Each change once, with its normalised op in ``op_code``.
+
+    Rows that share an ``update_id`` are copies, so a plain ``distinct``
+    keeps exactly one per change; unlike keeping the first row per key, it
+    runs as a hash aggregate that drops copies on the map side."""
+    return updates.distinct().withColumn("op_code", fold_code("op"))
 
 
 def known_review_ids(reviews: DataFrame) -> DataFrame:
