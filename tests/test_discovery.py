@@ -113,6 +113,7 @@ def _jaccard_words(a, b):
 
 
 def test_near_duplicates_recall_and_precision(spark):
+    # Made-up texts: random word sequences and edited copies of them.
     rng = np.random.default_rng(7)
     vocab = [f"w{i}" for i in range(500)]
     texts = {}

@@ -22,6 +22,7 @@ from vellum.operators.transforms import cast_fields, conform_schema, filter_fiel
 from vellum.plans.reviews import TYPED_SCHEMA, helpful_reviews, summarize_products
 from vellum.sources.parquet import parquet_round_trip, scan_parquet_pattern, sink_parquet
 
+# Made-up reviews covering each validity rule; expected sums and means are worked out by hand.
 EDGE_SCHEMA = "customer_id bigint, product_id string, review_id string, star_rating string, helpful_votes int, total_votes int"
 EDGE_ROWS = [
     (1, "A", "r01", "5", 3, 4),

@@ -23,6 +23,8 @@ REVIEW_SCHEMA = (
 
 
 def _reviews(spark):
+    # Made-up review deliveries for this test, with a repeat, a later
+    # snapshot, an invalid rating and a late delivery.
     d = dt.date(2020, 1, 1)
     t = dt.datetime(2020, 1, 2, 12, tzinfo=UTC)
     rows = []
@@ -102,6 +104,7 @@ def test_streaming_daily_counts(spark, tmp_path):
 
 
 def _votes(spark):
+    # Made-up votes for this test, with a retry, a redelivery and a late vote.
     t = dt.datetime(2021, 3, 1, 10, 0, tzinfo=UTC)
     rows = []
     for i in range(40):

@@ -196,6 +196,37 @@ def rating_trend_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def marketplace_late_delivery_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per marketplace and UTC month of delivery: rows, undated rows, rows
+    delivered more than 30 days after they were written, and their share.
+    Feed monitoring: a store whose exports start lagging shows up here."""
+    reviews = _reviews(spark, data_dir)
+    delivered = utc_date("ingested_at")
+    late = F.datediff(delivered, F.col("review_date")) > 30
+    out = reviews.groupBy("marketplace", month_start(delivered).alias("ingest_month")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(F.col("review_date").isNull(), 1)).alias("undated"),
+        F.count(F.when(late, 1)).alias("late_rows"),
+    )
+    return out.withColumn("late_share", F.col("late_rows") / F.col("rows"))
+
+
+def vote_count_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per marketplace, how many rows carry vote counts that cannot be right:
+    null or negative totals, null helpful counts, and helpful counts above
+    the total. A data-quality report for the export's producer."""
+    reviews = _reviews(spark, data_dir)
+    hv, tv = F.col("helpful_votes"), F.col("total_votes")
+    return reviews.groupBy("marketplace").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(tv.isNull(), 1)).alias("null_total"),
+        F.count(F.when(tv < 0, 1)).alias("negative_total"),
+        F.count(F.when(tv == 0, 1)).alias("zero_total"),
+        F.count(F.when(hv.isNull(), 1)).alias("null_helpful"),
+        F.count(F.when(hv > tv, 1)).alias("helpful_above_total"),
+    )
+
+
 # Reference SQL over DuckDB views named after the tables.
 
 _VALID = "star_rating IN ('1', '2', '3', '4', '5') AND total_votes > 0"
@@ -327,3 +358,23 @@ FROM d a JOIN d b ON a.product_category IS NOT DISTINCT FROM b.product_category
      AND b.day BETWEEN a.day - INTERVAL 27 DAY AND a.day
 GROUP BY 1, 2
 """
+
+MARKETPLACE_LATE_DELIVERY_TREND_SQL = """
+SELECT marketplace,
+       CAST(date_trunc('month', CAST(timezone('UTC', ingested_at) AS DATE)) AS DATE) AS ingest_month,
+       count(*) AS rows,
+       count(*) FILTER (WHERE review_date IS NULL) AS undated,
+       count(*) FILTER (WHERE CAST(timezone('UTC', ingested_at) AS DATE) - review_date > 30) AS late_rows,
+       count(*) FILTER (WHERE CAST(timezone('UTC', ingested_at) AS DATE) - review_date > 30) / CAST(count(*) AS DOUBLE) AS late_share
+FROM reviews GROUP BY 1, 2
+"""
+
+VOTE_COUNT_ANOMALIES_SQL = """
+SELECT marketplace, count(*) AS rows,
+       count(*) FILTER (WHERE total_votes IS NULL) AS null_total,
+       count(*) FILTER (WHERE total_votes < 0) AS negative_total,
+       count(*) FILTER (WHERE total_votes = 0) AS zero_total,
+       count(*) FILTER (WHERE helpful_votes IS NULL) AS null_helpful,
+       count(*) FILTER (WHERE helpful_votes > total_votes) AS helpful_above_total
+FROM reviews GROUP BY marketplace
+"""
