@@ -213,3 +213,13 @@ def test_sessions_with_a_hot_key(spark):
     for i in range(300, 310):
         assert tagged[i] == times[300]
     assert tagged[1000] == base and tagged[1001] == base and tagged[1002] == base + dt.timedelta(minutes=61)
+
+
+def test_applying_changes_twice_changes_nothing(spark, sf001):
+    from vellum.plans.updates import merge_changes
+    from vellum.sources.tables import read_table
+
+    reviews, updates = read_table(spark, sf001, "reviews"), read_table(spark, sf001, "review_updates")
+    once = merge_changes(reviews, updates)
+    twice = merge_changes(once, updates)
+    assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)

@@ -86,7 +86,9 @@ def merge_changes(reviews: DataFrame, updates: DataFrame) -> DataFrame:
     snapshot keeps its ``ingested_at``, so the same change still decides.
     """
     base = latest_snapshots(reviews.select(*REVIEW_COLUMNS))
-    changes = applicable_changes(updates, reviews)
+    # Changes to reviews the table lacks find no snapshot in the left join
+    # below, so they need no separate filter here.
+    changes = distinct_changes(updates).where(F.col("op_code").isin(*CHANGE_OPS))
     last = changes.groupBy("review_id").agg(
         F.max(
             F.struct(
@@ -123,7 +125,13 @@ def change_history(reviews: DataFrame, updates: DataFrame) -> DataFrame:
         "helpful_votes",
         "total_votes",
     )
-    changes = applicable_changes(updates, reviews)
+    # Both sides are partitioned on review_id by now, so keeping changes to
+    # known reviews costs no extra shuffle of the reviews.
+    changes = (
+        distinct_changes(updates)
+        .where(F.col("op_code").isin(*CHANGE_OPS))
+        .join(base.select("review_id"), "review_id", "left_semi")
+    )
     is_upsert = F.col("op_code") == "U"
     change_versions = changes.select(
         "review_id",
