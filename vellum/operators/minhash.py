@@ -18,6 +18,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.sources.workspace import ensure_checkpoint_dir
+
 DEFAULT_BANDS = 20
 DEFAULT_ROWS = 5
 
@@ -104,7 +106,10 @@ def near_duplicate_pairs(
     if kept.rdd.getNumPartitions() < wanted:
         kept = kept.repartition(wanted, "id")
     shingled = with_shingles(kept, "text", k).select("id", "sh")
-    keyed = shingled.withColumn("set_key", F.sha2(F.array_join(F.array_sort("sh"), "\n"), 256))
+    # The shingle sets feed the grouping, the signatures and the exact check;
+    # they are checkpointed once so the texts are split and hashed once.
+    ensure_checkpoint_dir(spark)
+    keyed = shingled.withColumn("set_key", F.sha2(F.array_join(F.array_sort("sh"), "\n"), 256)).checkpoint()
     members = keyed.select("set_key", "id")
     reps = keyed.groupBy("set_key").agg(F.first("sh").alias("sh"))
 
