@@ -10,8 +10,9 @@ block has a closed form given the others:
 
 Block coordinate descent over these three steps converges to the unique
 minimiser. Every step is a join of the ratings with one bias table followed
-by a grouped sum, so it scales with the ratings; the bias tables are
-checkpointed each round to keep lineage short.
+by a grouped sum, so it scales with the ratings. Each round's bias tables
+are checkpointed to the shared folder, which keeps the lineage a lost
+executor would replay to one round.
 """
 
 from __future__ import annotations
@@ -22,11 +23,11 @@ from pyspark.sql import functions as F
 from vellum.sources.workspace import ensure_checkpoint_dir
 
 
-def _max_change(new: DataFrame, old: DataFrame, key: str) -> float:
-    """Largest absolute change of a bias between two rounds (missing counts as 0)."""
+def _max_change(new: DataFrame, old: DataFrame, key: str, name: str) -> DataFrame:
+    """One row ``(name, largest absolute change)`` of a bias between rounds."""
     joined = new.join(old, key, "full")
     change = F.abs(F.coalesce(F.col("new"), F.lit(0.0)) - F.coalesce(F.col("old"), F.lit(0.0)))
-    return joined.agg(F.max(change)).first()[0] or 0.0
+    return joined.agg(F.lit(name).alias("what"), F.coalesce(F.max(change), F.lit(0.0)).alias("value"))
 
 
 def fit_biases(
@@ -35,7 +36,7 @@ def fit_biases(
     user: str,
     rating: str,
     lam: float = 10.0,
-    tolerance: float = 1e-7,
+    tolerance: float = 1e-6,
     max_rounds: int = 500,
 ) -> tuple[float, DataFrame, DataFrame]:
     """``(mu, item_biases, user_biases)``; the bias tables have columns
@@ -61,21 +62,24 @@ def fit_biases(
             .select("u", "n", (F.col("s") / (F.col("n") + F.lit(lam))).alias("bu"))
             .checkpoint()
         )
-        new_mu = (
+        # The new mean and both changes come back in one job.
+        mean = (
             r.join(new_item.select("i", "bi"), "i")
             .join(new_user.select("u", "bu"), "u")
-            .agg(F.avg(F.col("r") - F.col("bi") - F.col("bu")))
-            .first()[0]
+            .agg(F.lit("mu").alias("what"), F.avg(F.col("r") - F.col("bi") - F.col("bu")).alias("value"))
         )
-        user_change = _max_change(new_user.select("u", F.col("bu").alias("new")), user_bias.select("u", F.col("bu").alias("old")), "u")
-        item_change = (
-            float("inf")
-            if item_bias is None
-            else _max_change(new_item.select("i", F.col("bi").alias("new")), item_bias.select("i", F.col("bi").alias("old")), "i")
+        checks = mean.unionByName(
+            _max_change(new_user.select("u", F.col("bu").alias("new")), user_bias.select("u", F.col("bu").alias("old")), "u", "user")
         )
-        mu_change = abs(new_mu - mu)
+        if item_bias is not None:
+            checks = checks.unionByName(
+                _max_change(new_item.select("i", F.col("bi").alias("new")), item_bias.select("i", F.col("bi").alias("old")), "i", "item")
+            )
+        values = {row["what"]: row["value"] for row in checks.collect()}
+        new_mu = values["mu"]
+        change = max(values["user"], values.get("item", float("inf")), abs(new_mu - mu))
         mu, item_bias, user_bias = new_mu, new_item, new_user
-        if max(item_change or 0.0, user_change or 0.0, mu_change) < tolerance:
+        if change < tolerance:
             break
     else:
         raise RuntimeError(f"biases did not converge in {max_rounds} rounds")
