@@ -35,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     landing = jobs.add_parser("landing-ingest", help="audit, read and validate landed review files")
     landing.add_argument("--files", required=True, help="table of landed files (path, length, content)")
     landing.add_argument("--output-root", required=True)
-    landing.add_argument("--mode", default="append")
+    landing.add_argument("--run-id", default=None, help="reuse to retry a failed run in place")
 
     incremental = jobs.add_parser("incremental-summary", help="apply pending daily deliveries to the summary table")
     incremental.add_argument("--reviews", required=True)
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> None:
 
         root = args.output_root.rstrip("/")
         outputs = IngestOutputs(f"{root}/audit", f"{root}/left_out", f"{root}/clean", f"{root}/rejected")
-        run_landed_ingest(spark.read.parquet(args.files), outputs, args.mode)
+        run_landed_ingest(spark.read.parquet(args.files), outputs, args.run_id)
     elif args.job == "incremental-summary":
         from vellum.plans.incremental import IncrementalProductSummary
 
