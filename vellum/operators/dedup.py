@@ -11,25 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-VOTE_FIELDS = ("vote_id", "review_id", "voter_id", "helpful", "voted_at")
 
-
-def latest_snapshots(reviews: DataFrame, key: str = "review_id", order: str = "ingested_at") -> DataFrame:
-    """One row per ``key``: its row with the greatest ``order`` value.
+def latest_snapshots(reviews: DataFrame, key: str = "review_id", order: str = "ingested_at", earliest: bool = False) -> DataFrame:
+    """One row per ``key``: its row with the greatest ``order`` value (the
+    least with ``earliest``).
 
     Rows tied on (key, order) are identical copies, so which one is kept does
-    not matter. One shuffle on ``key``; each review has only a few rows, so
-    no task holds more than a handful per key.
+    not matter. One shuffle on ``key``, after a per-task limit of one row per
+    key; each key has only a few rows.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).desc())
+    w = Window.partitionBy(key).orderBy(F.col(order).asc() if earliest else F.col(order).desc())
     return reviews.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
 def first_votes(votes: DataFrame) -> DataFrame:
-    """Each vote once, as received first.
+    """Each vote once, by its earliest received row.
 
-    All copies of a vote agree on every column but ``received_at``, so the
-    copies are grouped on those columns and the earliest arrival is kept.
-    Spark folds copies on the map side before the shuffle.
+    Copies tied on (vote_id, received_at) are identical, so which of them is
+    kept does not matter. If a retry disagrees with the first arrival, the
+    first arrival's values count. Spark keeps the earliest row per vote on
+    the map side (a partial group limit) before the shuffle.
     """
-    return votes.groupBy(*VOTE_FIELDS).agg(F.min("received_at").alias("received_at"))
+    return latest_snapshots(votes, key="vote_id", order="received_at", earliest=True)
