@@ -19,6 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 BATCH_COLUMN = "batch"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the
+    checkpoint) instead of executor memory: needed when state grows with the
+    data, as the vote-id dedup state does. Applies to queries started
+    afterwards; a query keeps the provider its checkpoint was created with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
 
 
 class ChangelogSink:
