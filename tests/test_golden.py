@@ -207,12 +207,18 @@ def test_sessions_with_a_hot_key(spark):
     times += [times[-1] + dt.timedelta(minutes=31 + 5 * i) for i in range(10)]
     rows = [(1, t, i) for i, t in enumerate(times)] + [(2, base, 1000), (2, base + dt.timedelta(minutes=30), 1001), (2, base + dt.timedelta(minutes=61), 1002)]
     df = spark.createDataFrame(rows, "k bigint, t timestamp, id bigint").repartition(7)
-    tagged = {r["id"]: r["session_start"] for r in sessionize(df, "k", "t", 1800, tie_breaker="id").collect()}
-    for i in range(300):
-        assert tagged[i] == base
-    for i in range(300, 310):
-        assert tagged[i] == times[300]
-    assert tagged[1000] == base and tagged[1001] == base and tagged[1002] == base + dt.timedelta(minutes=61)
+    # With a low threshold voter 1 takes the bucketed path; by default both
+    # voters take the plain window.
+    for heavy_rows in (100, 10**6):
+        tagged = {
+            r["id"]: r["session_start"]
+            for r in sessionize(df, "k", "t", 1800, tie_breaker="id", heavy_rows=heavy_rows).collect()
+        }
+        for i in range(300):
+            assert tagged[i] == base
+        for i in range(300, 310):
+            assert tagged[i] == times[300]
+        assert tagged[1000] == base and tagged[1001] == base and tagged[1002] == base + dt.timedelta(minutes=61)
 
 
 def test_applying_changes_twice_changes_nothing(spark, sf001):
