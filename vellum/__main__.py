@@ -44,6 +44,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the job name and paths, then run that job on a new or existing session."""
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"vellum-{args.job}").getOrCreate()
     if args.job == "summary":

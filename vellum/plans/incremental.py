@@ -121,6 +121,7 @@ class IncrementalProductSummary:
         return row[0] if row else None
 
     def partials(self) -> DataFrame | None:
+        """The per-product sums and counts as of the last committed run, or None before the first."""
         generation = self._current_generation()
         if generation is None:
             return None
@@ -152,6 +153,7 @@ class IncrementalProductSummary:
         return todo
 
     def summary(self) -> DataFrame:
+        """The five summary columns computed from the current per-product state."""
         partials = self.partials()
         if partials is None:
             raise RuntimeError("no delivery has been applied yet")

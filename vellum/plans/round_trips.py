@@ -16,18 +16,22 @@ from vellum.sources.workspace import fresh_path
 
 
 def round_trip_table(spark: SparkSession, data_dir: str, name: str, mode: str = "errorifexists") -> DataFrame:
+    """Write table ``name`` to a new folder and read it back under the stored schema."""
     return parquet_round_trip(read_table(spark, data_dir, name), fresh_path(spark, f"{name}_copy"), mode)
 
 
 def reviews_parquet_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reviews table after a Parquet write and read: dates, UTC instants, nulls and long texts intact."""
     return round_trip_table(spark, data_dir, "reviews")
 
 
 def embeddings_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings table after a Parquet write and read: list lengths, order and null elements intact."""
     return round_trip_table(spark, data_dir, "embeddings")
 
 
 def events_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events table after a Parquet write and read: zone-less timestamps keep their wall-clock values."""
     return round_trip_table(spark, data_dir, "events")
 
 

@@ -76,6 +76,7 @@ def train_sentiment_model(train: DataFrame):
 
 
 def score_reviews(model, docs: DataFrame) -> DataFrame:
+    """Score texts with a fitted model: probability of the positive class, and whether it is at least 0.5."""
     scored = model.transform(docs)
     score = vector_to_array(F.col("probability"))[1]
     return scored.select("review_id", score.alias("score"), (score >= 0.5).alias("positive"))

@@ -56,6 +56,7 @@ def distinct_changes(updates: DataFrame) -> DataFrame:
 
 
 def known_review_ids(reviews: DataFrame) -> DataFrame:
+    """Distinct review ids of the reviews table."""
     return reviews.select("review_id").distinct()
 
 
@@ -183,15 +184,18 @@ def apply_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each review (latest delivery, then its changes) with validity intervals."""
     return change_history(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "review_updates"))
 
 
 def summary_after_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The per-product summary over the reviews after the change feed is merged."""
     merged = merge_changes(read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "review_updates"))
     return summarize_products(merged)
 
 
 def orphan_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change the merge ignores (bad op or unknown review), for the feed producer to fix."""
     return ignored_changes(read_table(spark, data_dir, "review_updates"), read_table(spark, data_dir, "reviews"))
 
 

@@ -22,6 +22,7 @@ from vellum.plans.landing import INGEST_COLUMNS, IngestOutputs, ingest_landed_fi
 
 @dataclass
 class LandingTables:
+    """Folders of the landing tables: file statuses, left-out files, clean rows, rejects."""
     audit: str
     left_out: str
     clean: str

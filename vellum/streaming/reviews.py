@@ -57,6 +57,7 @@ def product_summary_updates(reviews: DataFrame) -> DataFrame:
 
 
 def start_product_summary(reviews: DataFrame, checkpoint: str, changelog: str, **trigger) -> StreamingQuery:
+    """Start the running product summary, publishing changed products per micro-batch."""
     return start_stream(product_summary_updates(reviews), checkpoint, "update", changelog=changelog, **trigger)
 
 
@@ -79,6 +80,7 @@ def deduplicated_reviews(reviews: DataFrame, watermark: str = "7 days") -> DataF
 
 
 def start_review_dedup(reviews: DataFrame, checkpoint: str, output: str, watermark: str = "7 days", **trigger) -> StreamingQuery:
+    """Start the dedup stream, appending each new (review_id, ingested_at) row once."""
     return start_stream(deduplicated_reviews(reviews, watermark), checkpoint, "append", path=output, **trigger)
 
 
@@ -105,6 +107,7 @@ def daily_review_counts(reviews: DataFrame) -> DataFrame:
 
 @dataclass
 class DailyCountOutputs:
+    """Checkpoint and changelog folders of the two daily-count queries."""
     rows_checkpoint: str
     rows_changelog: str
     reviews_checkpoint: str
@@ -122,6 +125,7 @@ def start_marketplace_daily_counts(reviews_rows: DataFrame, reviews_ids: DataFra
 
 
 def read_marketplace_daily_counts(spark: SparkSession, out: DailyCountOutputs) -> DataFrame:
+    """Current daily counts: distinct rows and distinct reviews per marketplace and day."""
     keys = ["marketplace", "_day", "review_date"]
     rows = current_rows(spark, out.rows_changelog, keys)
     ids = current_rows(spark, out.reviews_changelog, keys)

@@ -35,10 +35,12 @@ def vote_tally_updates(votes: DataFrame) -> DataFrame:
 
 
 def start_vote_tallies(votes: DataFrame, checkpoint: str, changelog: str, **trigger) -> StreamingQuery:
+    """Start the running per-review vote tallies."""
     return start_stream(vote_tally_updates(votes), checkpoint, "update", changelog=changelog, **trigger)
 
 
 def read_vote_tallies(spark: SparkSession, changelog: str) -> DataFrame:
+    """Current per-review tallies: each review's latest published row."""
     return current_rows(spark, changelog, ["review_id"]).select(
         "review_id", "votes", "helpful", "unhelpful", "unknown", "first_voted_at", "last_voted_at"
     )
@@ -70,10 +72,12 @@ def hourly_vote_updates(votes: DataFrame) -> DataFrame:
 
 
 def start_hourly_votes(votes: DataFrame, checkpoint: str, changelog: str, **trigger) -> StreamingQuery:
+    """Start the hourly vote counts per review."""
     return start_stream(hourly_vote_updates(votes), checkpoint, "update", changelog=changelog, **trigger)
 
 
 def read_hourly_votes(spark: SparkSession, changelog: str) -> DataFrame:
+    """Current hourly counts: each (review, hour) window's latest published row."""
     return current_rows(spark, changelog, ["review_id", "window_start"]).select(
         "review_id", "window_start", "window_end", "votes", "helpful"
     )
