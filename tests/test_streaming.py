@@ -152,3 +152,24 @@ def test_incremental_summary_resumes_and_ignores_reruns(spark, tmp_path):
     for d in pending:
         resumed.apply(reviews, [d])
     assert _rows(resumed.summary()) == _rows(summarize_products(reviews))
+
+
+def test_hourly_window_state_is_discarded(spark, tmp_path):
+    # Made-up votes: one vote per hour for ten days, delivered two days at a time.
+    t0 = dt.datetime(2021, 5, 1, tzinfo=UTC)
+    rows = [(i, f"R{i % 3}", 7, True, t0 + dt.timedelta(hours=i), t0 + dt.timedelta(hours=i, minutes=1)) for i in range(240)]
+    votes = spark.createDataFrame(rows, "vote_id bigint, review_id string, voter_id bigint, helpful boolean, voted_at timestamp, received_at timestamp")
+    landing, ck, log = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "log")
+    last = {}
+
+    def run():
+        q = VS.start_hourly_votes(RS.read_landing(spark, landing, votes.schema), ck, log)
+        run_to_completion(q)
+        if q.lastProgress and q.lastProgress.get("stateOperators"):
+            last["state"] = q.lastProgress["stateOperators"]
+
+    cuts = [int((t0 + dt.timedelta(days=d)).timestamp() * 1_000_000) for d in (2, 4, 6, 8)]
+    _deliver(votes, "received_at", landing, run, cuts)
+    assert VS.read_hourly_votes(spark, log).count() == 240
+    window_rows = max(op["numRowsTotal"] for op in last["state"])
+    assert window_rows < 240
