@@ -112,6 +112,9 @@ def _votes(spark):
         rows.append((i, f"R{i % 5}", 900 + i % 3, [True, False, None][i % 3], voted, voted + dt.timedelta(minutes=5)))
     rows.append((3, "R3", 900, True, t + dt.timedelta(minutes=51), t + dt.timedelta(days=2)))  # a retry
     rows.append((7, "R2", 901, False, t + dt.timedelta(minutes=119), t + dt.timedelta(minutes=124)))  # redelivered
+    # A later copy that disagrees with the first arrival, in the same delivery:
+    # the first arrival (helpful false) must count.
+    rows.append((10, "R0", 901, True, t + dt.timedelta(minutes=170), t + dt.timedelta(minutes=185)))
     late = t + dt.timedelta(minutes=30)
     rows.append((99, "R0", 902, True, late, late + dt.timedelta(days=4)))  # received over 3 days late
     return spark.createDataFrame(rows, "vote_id bigint, review_id string, voter_id bigint, helpful boolean, voted_at timestamp, received_at timestamp")

@@ -1,8 +1,13 @@
 """Streaming jobs over helpfulness votes.
 
-A vote may be redelivered or retried; every copy agrees on all columns but
-``received_at``, so deduplicating on ``vote_id`` keeps the vote's values
-whichever copy comes first.
+A vote may be redelivered or retried, and it counts by its earliest received
+copy. The stream arrives in ``received_at`` order, so across micro-batches
+the first copy seen is the earliest; inside one micro-batch the rows are
+first hash-partitioned on ``vote_id`` and each task keeps only the earliest
+copy of each vote, so the stateful dedup that follows never has to choose
+between copies of one batch. Spark cannot tell that the Arrow step keeps the
+partitioning, so the narrow vote rows are shuffled once more before the
+dedup: the price of counting each vote by its earliest copy exactly.
 """
 
 from __future__ import annotations
@@ -16,6 +21,37 @@ from vellum.streaming.sinks import current_rows, start_stream
 LATE_VOTE_SECONDS = 3 * 24 * 3600
 
 
+def _earliest_copy_reader():
+    """``mapInArrow`` function: within a task's rows, keep each vote's
+    earliest received copy (a vectorised sort, no per-row Python)."""
+
+    def keep_earliest(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        batches = list(batches)
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        if table.num_rows == 0:
+            return
+        order = pc.sort_indices(table, sort_keys=[("vote_id", "ascending"), ("received_at", "ascending")])
+        table = table.take(order)
+        ids = table.column("vote_id").to_numpy()
+        first = np.ones(len(ids), dtype=bool)
+        first[1:] = ids[1:] != ids[:-1]
+        yield from table.filter(pa.array(first)).to_batches()
+
+    return keep_earliest
+
+
+def earliest_copies(votes: DataFrame) -> DataFrame:
+    """Each vote's earliest copy within the current micro-batch (or within
+    the whole input, for a batch DataFrame)."""
+    return votes.repartition("vote_id").mapInArrow(_earliest_copy_reader(), votes.schema)
+
+
 def vote_tally_updates(votes: DataFrame) -> DataFrame:
     """Running per-review counts of distinct votes (update mode).
 
@@ -24,7 +60,7 @@ def vote_tally_updates(votes: DataFrame) -> DataFrame:
     shuffle partitions (use the RocksDB state store at scale).
     """
     h = F.col("helpful")
-    return votes.dropDuplicates(["vote_id"]).groupBy("review_id").agg(
+    return earliest_copies(votes).dropDuplicates(["vote_id"]).groupBy("review_id").agg(
         F.count(F.lit(1)).alias("votes"),
         F.count(F.when(h, 1)).alias("helpful"),
         F.count(F.when(~h, 1)).alias("unhelpful"),
@@ -57,7 +93,7 @@ def hourly_vote_updates(votes: DataFrame) -> DataFrame:
     kept vote can reach a window once the stream is three days past it.
     """
     lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("voted_at"))
-    on_time = votes.where(lag <= F.lit(LATE_VOTE_SECONDS * 1_000_000))
+    on_time = earliest_copies(votes.where(lag <= F.lit(LATE_VOTE_SECONDS * 1_000_000)))
     deduped = on_time.withWatermark("voted_at", "3 days").dropDuplicatesWithinWatermark(["vote_id"])
     counted = deduped.groupBy("review_id", F.window("voted_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("votes"), F.count(F.when(F.col("helpful"), 1)).alias("helpful")
