@@ -206,6 +206,7 @@ def test_sessions_with_a_hot_key(spark):
     times = [base + dt.timedelta(minutes=20 * i) for i in range(300)]
     times += [times[-1] + dt.timedelta(minutes=31 + 5 * i) for i in range(10)]
     rows = [(1, t, i) for i, t in enumerate(times)] + [(2, base, 1000), (2, base + dt.timedelta(minutes=30), 1001), (2, base + dt.timedelta(minutes=61), 1002)]
+    rows += [(None, base, 2000), (None, base + dt.timedelta(minutes=10), 2001)]  # a null key is its own voter
     df = spark.createDataFrame(rows, "k bigint, t timestamp, id bigint").repartition(7)
     # With a low threshold voter 1 takes the bucketed path; by default both
     # voters take the plain window.
@@ -219,6 +220,7 @@ def test_sessions_with_a_hot_key(spark):
         for i in range(300, 310):
             assert tagged[i] == times[300]
         assert tagged[1000] == base and tagged[1001] == base and tagged[1002] == base + dt.timedelta(minutes=61)
+        assert tagged[2000] == base and tagged[2001] == base
 
 
 def test_applying_changes_twice_changes_nothing(spark, sf001):
