@@ -176,3 +176,24 @@ def test_hourly_window_state_is_discarded(spark, tmp_path):
     assert VS.read_hourly_votes(spark, log).count() == 240
     window_rows = max(op["numRowsTotal"] for op in last["state"])
     assert window_rows < 240
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    from vellum.streaming.sinks import compact_changelog, current_rows
+
+    reviews = _reviews(spark)
+    landing, ck, log = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "log")
+
+    def run():
+        run_to_completion(RS.start_product_summary(RS.read_landing(spark, landing, reviews.schema), ck, log))
+
+    _deliver(reviews.where("ingested_at < timestamp'2020-01-05 00:00:00+00:00'"), "ingested_at", landing, run, _cut(2))
+    before = _rows(RS.read_product_summary(spark, log))
+    upto = compact_changelog(spark, log, ["product_id"])
+    assert _rows(RS.read_product_summary(spark, log)) == before
+    assert compact_changelog(spark, log, ["product_id"]) == upto
+    later = reviews.where("ingested_at >= timestamp'2020-01-05 00:00:00+00:00'")
+    later.write.parquet(f"{landing}/late")
+    run()
+    assert _rows(RS.read_product_summary(spark, log)) == _rows(summarize_products(reviews))
+    assert current_rows(spark, log, ["product_id"]).count() == summarize_products(reviews).count()

@@ -81,16 +81,68 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise error
 
 
-def current_rows(spark: SparkSession, changelog: str, keys: Sequence[str], schema=None) -> DataFrame:
-    """The latest row per key across all batches written so far.
-
-    One partial aggregate over the changelog: each key keeps the row of its
-    highest batch number.
-    """
+SNAPSHOTS = "_snapshots"
+
+
+def _latest_snapshot(spark: SparkSession, changelog: str):
+    """``(batch, DataFrame)`` of the newest compacted snapshot, or ``None``."""
+    try:
+        snaps = spark.read.parquet(f"{changelog}/{SNAPSHOTS}")
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+    upto = snaps.agg(F.max("upto")).first()[0]
+    if upto is None:
+        return None
+    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+
+
+def _effective_log(spark: SparkSession, changelog: str, schema=None, upto: int | None = None) -> DataFrame:
+    """The batches a reader needs: the newest snapshot (as one batch) and the
+    batches after it, optionally only up to batch ``upto``."""
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     log = reader.parquet(changelog)
+    if upto is not None:
+        log = log.where(F.col(BATCH_COLUMN) <= upto)
+    snapshot = _latest_snapshot(spark, changelog)
+    if snapshot is not None:
+        base, snap = snapshot
+        batch_type = log.schema[BATCH_COLUMN].dataType
+        log = snap.withColumn(BATCH_COLUMN, F.lit(base).cast(batch_type)).unionByName(log.where(F.col(BATCH_COLUMN) > base))
+    return log
+
+
+def _latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in set(keys) | {BATCH_COLUMN}]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_row"))
     return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
+def current_rows(spark: SparkSession, changelog: str, keys: Sequence[str], schema=None) -> DataFrame:
+    """The latest row per key across all batches written so far.
+
+    One partial aggregate over the changelog: each key keeps the row of its
+    highest batch number. When the changelog has been compacted, only the
+    newest snapshot and the batches after it are read.
+    """
+    return _latest_per_key(_effective_log(spark, changelog, schema), keys)
+
+
+def compact_changelog(spark: SparkSession, changelog: str, keys: Sequence[str]) -> int:
+    """Write the current rows as of the newest batch to
+    ``<changelog>/_snapshots/upto=<batch>`` and return that batch number.
+
+    Readers then skip every batch up to it. Nothing is deleted: older batch
+    folders stay where the stream wrote them. Safe to run while the stream
+    writes newer batches.
+    """
+    upto = spark.read.parquet(changelog).agg(F.max(BATCH_COLUMN)).first()[0]
+    snapshot = _latest_snapshot(spark, changelog)
+    if snapshot is not None and snapshot[0] >= upto:
+        return snapshot[0]
+    rows = _latest_per_key(_effective_log(spark, changelog, upto=upto), keys)
+    rows.write.parquet(f"{changelog}/{SNAPSHOTS}/upto={upto}")
+    return upto
