@@ -152,9 +152,18 @@ def test_incremental_summary_resumes_and_ignores_reruns(spark, tmp_path):
     resumed = IncrementalProductSummary(spark, str(tmp_path / "state"))  # after a stop
     pending = resumed.pending(reviews)
     assert pending == days[1:]
-    for d in pending:
+    for d in pending[:2]:
+        resumed.apply(reviews, [d])
+    assert resumed.compact() is not None
+    for d in pending[2:]:
         resumed.apply(reviews, [d])
     assert _rows(resumed.summary()) == _rows(summarize_products(reviews))
+    # Each run wrote only the products its delivery touched.
+    changes = spark.read.parquet(str(tmp_path / "state" / "changes"))
+    per_run = {r["run"]: r["count"] for r in changes.groupBy("run").count().collect()}
+    for d in days:
+        touched = summarize_products(reviews.where(delivery_date() == F.lit(d))).count()
+        assert touched in per_run.values()
 
 
 def test_hourly_window_state_is_discarded(spark, tmp_path):

@@ -8,15 +8,20 @@ never means of daily means.
 
 State lives under a folder of the caller's choice:
 
-* ``generations/g=<id>/``: the per-product state after a run;
-* ``applied/run=<id>/``: which deliveries a run applied and the generation
-  it produced. Writing this is a run's commit: a run stopped before it leaves
-  an unreferenced generation behind and its deliveries count as unapplied.
-
-Applying a delivery again changes nothing (it is skipped), and after a stop
-the next run starts from the first unapplied delivery. Several pending
-deliveries can be applied in one run (catch-up after an outage); sums and
-counts merge associatively, so that equals applying them one by one.
+* ``changes/run=<seq>-<id>/``: the products a run touched, with their merged
+  sums and counts. Only touched products are written;
+* ``applied/run=<seq>-<id>/``: which deliveries a run applied. Writing this
+  is a run's commit: a run stopped before it leaves an uncommitted changes
+  folder that readers ignore, and its deliveries count as unapplied;
+* ``snapshots/upto=<seq>/``: optional compactions of all products as of a
+  committed run, so reads need not go back to the first run.
+
+The table as of now is, per product, its row from the latest committed run
+that touched it (or from the newest snapshot). Applying a delivery again
+changes nothing (it is skipped), and after a stop the next run starts from
+the first unapplied delivery. Several pending deliveries can be applied in
+one run (catch-up after an outage); sums and counts merge associatively, so
+that equals applying them one by one.
 """
 
 from __future__ import annotations
@@ -90,22 +95,20 @@ class IncrementalProductSummary:
         self.spark = spark
         self.state_dir = state_dir.rstrip("/")
 
-    @property
-    def _applied_dir(self) -> str:
-        return f"{self.state_dir}/applied"
+    def _dir(self, name: str) -> str:
+        return f"{self.state_dir}/{name}"
 
-    @property
-    def _generations_dir(self) -> str:
-        return f"{self.state_dir}/generations"
-
-    def _log(self) -> DataFrame | None:
+    def _read_optional(self, path: str) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(self._applied_dir)
+            return self.spark.read.parquet(path)
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
                 return None
             raise
 
+    def _log(self) -> DataFrame | None:
+        return self._read_optional(self._dir("applied"))
+
     def applied(self) -> set[date]:
         """Deliveries already applied (one row per delivery day: small)."""
         log = self._log()
@@ -113,19 +116,44 @@ class IncrementalProductSummary:
             return set()
         return {r[0] for r in log.select("delivery").distinct().collect()}
 
-    def _current_generation(self) -> str | None:
+    def _committed_runs(self) -> list[tuple[int, str]]:
+        """``(seq, run)`` of every committed run (one per run: small)."""
         log = self._log()
         if log is None:
+            return []
+        return sorted({(r["seq"], r["run_id"]) for r in log.select("seq", "run_id").distinct().collect()})
+
+    def _latest_snapshot(self) -> tuple[int, DataFrame] | None:
+        snaps = self._read_optional(self._dir("snapshots"))
+        if snaps is None:
+            return None
+        upto = snaps.agg(F.max("upto")).first()[0]
+        if upto is None:
             return None
-        row = log.agg(F.max_by("generation", "committed_at")).first()
-        return row[0] if row else None
+        return upto, snaps.where(F.col("upto") == upto).drop("upto")
 
     def partials(self) -> DataFrame | None:
-        """The per-product sums and counts as of the last committed run, or None before the first."""
-        generation = self._current_generation()
-        if generation is None:
+        """Per product, the sums and counts as of the last committed run, or
+        None before the first: the newest snapshot, then each product's row
+        from the latest committed run after it."""
+        runs = self._committed_runs()
+        if not runs:
             return None
-        return self.spark.read.parquet(f"{self._generations_dir}/g={generation}")
+        snapshot = self._latest_snapshot()
+        base = snapshot[0] if snapshot else 0
+        later = [run for seq, run in runs if seq > base]
+        parts = []
+        if snapshot:
+            parts.append(snapshot[1].withColumn("_seq", F.lit(base)))
+        if later:
+            changes = self.spark.read.parquet(self._dir("changes")).where(F.col("run").isin(*later))
+            seq = F.split(F.col("run"), "-").getItem(0).cast("int")
+            parts.append(changes.withColumn("_seq", seq).drop("run"))
+        log = parts[0]
+        for part in parts[1:]:
+            log = log.unionByName(part)
+        latest = log.groupBy("product_id").agg(F.max_by(F.struct(*PARTIAL_COLUMNS), "_seq").alias("_row"))
+        return latest.select("product_id", *[F.col(f"_row.{c}").alias(c) for c in PARTIAL_COLUMNS])
 
     def pending(self, reviews: DataFrame) -> list[date]:
         """Delivery days present in ``reviews`` and not yet applied, in order."""
@@ -135,23 +163,44 @@ class IncrementalProductSummary:
 
     def apply(self, reviews: DataFrame, deliveries: Iterable[date]) -> list[date]:
         """Merge the given deliveries (rows of ``reviews`` on those days) into
-        the table; deliveries already applied are skipped. Returns the days
-        applied."""
+        the table, writing only the products they touch; deliveries already
+        applied are skipped. Returns the days applied."""
         done = self.applied()
         todo = sorted(set(deliveries) - done)
         if not todo:
             return []
         delta = product_partials(reviews.where(delivery_date().isin(*todo)))
         current = self.partials()
-        merged = delta if current is None else merge_partials(current, delta)
-        generation = uuid.uuid4().hex
-        merged.write.parquet(f"{self._generations_dir}/g={generation}")
+        if current is None:
+            merged = delta
+        else:
+            touched = current.join(
+                delta.select(F.col("product_id").alias("_p")), F.col("product_id").eqNullSafe(F.col("_p")), "left_semi"
+            )
+            merged = merge_partials(touched, delta)
+        runs = self._committed_runs()
+        seq = (runs[-1][0] if runs else 0) + 1
+        run_id = f"{seq:09d}-{uuid.uuid4().hex}"
+        merged.write.parquet(f"{self._dir('changes')}/run={run_id}")
         log = self.spark.createDataFrame(
-            [(d, generation) for d in todo], "delivery date, generation string"
+            [(d, run_id, seq) for d in todo], "delivery date, run_id string, seq int"
         ).withColumn("committed_at", F.current_timestamp())
-        log.coalesce(1).write.parquet(f"{self._applied_dir}/run={generation}")
+        log.coalesce(1).write.parquet(f"{self._dir('applied')}/run={run_id}")
         return todo
 
+    def compact(self) -> int | None:
+        """Write every product's current row as a snapshot at the latest
+        committed run, so later reads start there. Nothing is deleted."""
+        runs = self._committed_runs()
+        if not runs:
+            return None
+        upto = runs[-1][0]
+        snapshot = self._latest_snapshot()
+        if snapshot and snapshot[0] >= upto:
+            return snapshot[0]
+        self.partials().write.parquet(f"{self._dir('snapshots')}/upto={upto}")
+        return upto
+
     def summary(self) -> DataFrame:
         """The five summary columns computed from the current per-product state."""
         partials = self.partials()
