@@ -231,3 +231,22 @@ def test_applying_changes_twice_changes_nothing(spark, sf001):
     once = merge_changes(reviews, updates)
     twice = merge_changes(once, updates)
     assert sorted(map(tuple, once.collect()), key=str) == sorted(map(tuple, twice.collect()), key=str)
+
+
+def test_operators_accept_empty_input(spark):
+    from vellum.operators.biases import fit_biases
+    from vellum.operators.components import linked_components
+    from vellum.operators.minhash import near_duplicate_pairs
+
+    empty_reviews = spark.createDataFrame([], EDGE_SCHEMA)
+    assert summarize_products(empty_reviews).count() == 0
+    edges = spark.createDataFrame([], "m string, i string")
+    assert linked_components(edges, "i", "m").count() == 0
+    ratings = spark.createDataFrame([], "i string, u string, r int")
+    mu, items, users = fit_biases(ratings, "i", "u", "r")
+    assert items.count() == 0 and users.count() == 0
+    texts = spark.createDataFrame([], "id string, t string")
+    assert near_duplicate_pairs(texts, "id", "t").count() == 0
+    events = spark.createDataFrame([], "k bigint, t timestamp, id bigint")
+    assert sessionize(events, "k", "t", 1800).count() == 0
+    assert rank_within_groups(events, "k", [F.col("t")]).count() == 0

@@ -45,6 +45,10 @@ def fit_biases(
     ensure_checkpoint_dir(spark)
     r = ratings.select(F.col(item).alias("i"), F.col(user).alias("u"), F.col(rating).cast("double").alias("r")).checkpoint()
     mu = r.agg(F.avg("r")).first()[0]
+    if mu is None:
+        empty_items = r.select(F.col("i").alias(item), F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("bias"))
+        empty_users = r.select(F.col("u").alias(user), F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("bias"))
+        return 0.0, empty_items, empty_users
     user_bias = r.select("u").distinct().withColumn("bu", F.lit(0.0)).checkpoint()
     item_bias = None
     for _ in range(max_rounds):
