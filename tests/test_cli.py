@@ -30,3 +30,16 @@ def test_landing_job_retry_replaces_its_run(spark, sf001, tmp_path):
     first = spark.read.parquet(f"{root}/clean").count()
     main(args)
     assert spark.read.parquet(f"{root}/clean").count() == first
+
+
+def test_stream_job_once(spark, sf001, tmp_path):
+    from vellum.streaming.reviews import read_product_summary
+
+    landing = str(tmp_path / "landing")
+    spark.read.parquet(f"{sf001}/reviews.parquet").write.parquet(f"{landing}/d=0")
+    args = ["stream", "product-summary", "--landing", landing, "--schema-from", f"{sf001}/reviews.parquet",
+            "--checkpoint", str(tmp_path / "ck"), "--output", str(tmp_path / "log"), "--once"]
+    main(args)
+    main(args)  # a second scheduled run with nothing new changes nothing
+    expected = summarize_products(spark.read.parquet(f"{sf001}/reviews.parquet"))
+    rows_equal([tuple(r) for r in read_product_summary(spark, str(tmp_path / "log")).collect()], [tuple(r) for r in expected.collect()])

@@ -4,6 +4,7 @@
     python -m vellum merge-updates --reviews ... --updates ... --output ... --ignored ...
     python -m vellum landing-ingest --files ... --output-root ...
     python -m vellum incremental-summary --reviews ... --state ...
+    python -m vellum stream product-summary --landing ... --schema-from ... --checkpoint ... --output ... [--once]
 
 Each job reads and writes the paths it is given; ``--mode`` chooses what
 happens when an output folder exists (default: fail).
@@ -40,9 +41,60 @@ def _parser() -> argparse.ArgumentParser:
     incremental = jobs.add_parser("incremental-summary", help="apply pending daily deliveries to the summary table")
     incremental.add_argument("--reviews", required=True)
     incremental.add_argument("--state", required=True)
+
+    stream = jobs.add_parser("stream", help="run a streaming job over files landing in a folder")
+    stream.add_argument("name", choices=sorted(STREAMS))
+    stream.add_argument("--landing", required=True, help="folder where Parquet deliveries land")
+    stream.add_argument("--schema-from", required=True, help="a table with the landing files' schema")
+    stream.add_argument("--checkpoint", required=True, help="folder for progress and state")
+    stream.add_argument("--output", required=True)
+    stream.add_argument("--once", action="store_true", help="process what has landed and stop")
+    stream.add_argument("--every", default="1 minute", help="trigger interval of a long-running query")
     return parser
 
 
+STREAMS = ("product-summary", "review-dedup", "daily-counts", "vote-tallies", "hourly-votes", "landing")
+
+
+def _run_stream(spark: SparkSession, args) -> None:
+    from vellum.streaming import landing as landing_stream
+    from vellum.streaming import reviews as review_streams
+    from vellum.streaming import votes as vote_streams
+    from vellum.streaming.sinks import use_rocksdb_state
+
+    schema = spark.read.parquet(args.schema_from).schema
+    trigger = {"available_now": args.once, "processing_time": None if args.once else args.every}
+
+    def source():
+        return review_streams.read_landing(spark, args.landing, schema)
+
+    ck, out = args.checkpoint.rstrip("/"), args.output.rstrip("/")
+    if args.name == "product-summary":
+        queries = [review_streams.start_product_summary(source(), ck, out, **trigger)]
+    elif args.name == "review-dedup":
+        queries = [review_streams.start_review_dedup(source(), ck, out, **trigger)]
+    elif args.name == "daily-counts":
+        outputs = review_streams.DailyCountOutputs(f"{ck}/rows", f"{out}/rows", f"{ck}/reviews", f"{out}/reviews")
+        queries = review_streams.start_marketplace_daily_counts(source(), source(), outputs, **trigger)
+    elif args.name == "vote-tallies":
+        use_rocksdb_state(spark)
+        queries = [vote_streams.start_vote_tallies(source(), ck, out, **trigger)]
+    elif args.name == "hourly-votes":
+        queries = [vote_streams.start_hourly_votes(source(), ck, out, **trigger)]
+    else:
+        from vellum.sources.landed import reference_targets
+
+        _, targets = reference_targets(spark.read.parquet(args.schema_from))
+        tables = landing_stream.LandingTables(f"{out}/audit", f"{out}/left_out", f"{out}/clean", f"{out}/rejected")
+        queries = [
+            landing_stream.start_landing_stream(
+                source(), targets, tables, ck, available_now=args.once, processing_time=trigger["processing_time"]
+            )
+        ]
+    for query in queries:
+        query.awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
     """Parse the job name and paths, then run that job on a new or existing session."""
     args = _parser().parse_args(argv)
@@ -67,6 +119,8 @@ def main(argv: list[str] | None = None) -> None:
         reviews = spark.read.parquet(args.reviews)
         table = IncrementalProductSummary(spark, args.state)
         table.apply(reviews, table.pending(reviews))
+    elif args.job == "stream":
+        _run_stream(spark, args)
 
 
 if __name__ == "__main__":
