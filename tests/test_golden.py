@@ -250,3 +250,23 @@ def test_operators_accept_empty_input(spark):
     events = spark.createDataFrame([], "k bigint, t timestamp, id bigint")
     assert sessionize(events, "k", "t", 1800).count() == 0
     assert rank_within_groups(events, "k", [F.col("t")]).count() == 0
+
+
+def test_reviewer_bursts(spark):
+    import datetime as dt
+
+    from vellum.plans.snapshots import find_reviewer_bursts
+
+    day = dt.date(2020, 3, 1)
+    # Made-up reviews: customer 1 writes three reviews on parent 10 in one day
+    # (one delivered twice), customer 2 writes two, customer 3 spreads three
+    # over two days.
+    rows = [
+        (1, 10, "p1", "a", day), (1, 10, "p2", "b", day), (1, 10, "p2", "c", day), (1, 10, "p2", "c", day),
+        (2, 10, "p1", "d", day), (2, 10, "p1", "e", day),
+        (3, 11, "p3", "f", day), (3, 11, "p3", "g", day), (3, 11, "p3", "h", day + dt.timedelta(days=1)),
+        (None, 10, "p1", "i", day), (None, 10, "p1", "j", day), (None, 10, "p1", "k", day),
+    ]
+    df = spark.createDataFrame(rows, "customer_id bigint, product_parent bigint, product_id string, review_id string, review_date date")
+    got = [tuple(r) for r in find_reviewer_bursts(df).collect()]
+    assert got == [(1, 10, day, 3, 2)]
