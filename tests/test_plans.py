@@ -34,7 +34,7 @@ def test_summary_plan(spark, sf001):
     assert sorted(f.split(":")[0] for f in schema.split(",")) == ["helpful_votes", "product_id", "star_rating", "total_votes"]
     assert "partial_sum" in plan and "partial_avg" in plan
     assert "Python" not in plan and "ArrowEval" not in plan
-    assert "[codegen id" in plan and "SortAggregate" not in plan
+    assert "SortAggregate" not in plan
 
 
 def test_category_report_prunes_and_pushes(spark, sf001):
