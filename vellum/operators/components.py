@@ -1,14 +1,15 @@
-"""Connected components of items linked through shared members.
-
-Items are linked when one member (for example a reviewer) touches both. The
-item-to-item edges are never built, since a member touching n items would
-give n² of them; labels instead travel over the bipartite member-item
-edges. Each round, a member takes the smallest label among its items, and
-each item takes the smallest label among its members and its own. Labels
-start as the item ids, so at the fixed point every item carries the smallest
-item id of its component. Each round's labels are checkpointed to the
-shared checkpoint folder, so lineage stays short and a lost executor costs
-one round at most.
+"""Connected components by random contraction.
+
+Each round, every node is represented by whichever of itself and its
+neighbours has the smallest hash, and the links are redrawn between
+representatives. Links inside one representative vanish, so a constant share
+of the nodes is expected to go each round, and long chains and wide stars
+alike are gone after a number of rounds that grows with the logarithm of the
+graph. There is no round limit. Each round's small tables are checkpointed to
+the shared checkpoint folder, so a lost executor costs one round at most.
+
+A node with any number of links is folded by partial aggregation, and never
+gathered in one task.
 """
 
 from __future__ import annotations
@@ -18,32 +19,57 @@ from pyspark.sql import functions as F
 
 from vellum.sources.workspace import ensure_checkpoint_dir
 
-DEFAULT_MAX_ROUNDS = 200
 
+def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
+    """``node, component`` for every node with a link to another one;
+    ``component`` is the smallest node that it is connected to. Links with a
+    null end and links from a node to itself are passed over."""
+    ensure_checkpoint_dir(links.sparkSession)
+    left = links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct().checkpoint()
+    rounds: list[DataFrame] = []
+    while not left.isEmpty():
+        turn = F.lit(len(rounds))
+        both = left.union(left.select("b", "a"))
+        nearest = both.groupBy("a").agg(
+            F.min(F.xxhash64("b", turn)).alias("least"), F.min_by("b", F.xxhash64("b", turn)).alias("b")
+        )
+        chosen = nearest.select(
+            F.col("a").alias("node"),
+            F.when(F.col("least") < F.xxhash64("a", turn), F.col("b")).otherwise(F.col("a")).alias("label"),
+        ).checkpoint()
+        rounds.append(chosen)
+        ends = chosen.toDF("a", "to_a"), chosen.toDF("b", "to_b")
+        left = (
+            left.join(ends[0], "a").join(ends[1], "b").where("to_a != to_b").select("to_a", "to_b").distinct().toDF("a", "b").checkpoint()
+        )
+    if not rounds:
+        return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = rounds.pop()
+    while rounds:
+        later = labels.toDF("label", "final")
+        labels = rounds.pop().join(later, "label", "left").select("node", F.coalesce("final", "label").alias("label"))
+    labels = labels.checkpoint()
+    names = labels.groupBy("label").agg(F.min("node").alias("component"))
+    return labels.join(names, "label").select("node", "component")
 
-def linked_components(edges: DataFrame, item: str, member: str, max_rounds: int = DEFAULT_MAX_ROUNDS) -> DataFrame:
+
+def linked_components(edges: DataFrame, item: str, member: str) -> DataFrame:
     """``item, component, size`` for every item in ``edges`` (pairs of
-    ``member`` and ``item``, neither null). ``component`` is the smallest
-    item id of the item's component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    links = edges.select(F.col(member).alias("m"), F.col(item).alias("i")).distinct().checkpoint()
-    labels = links.select("i").distinct().withColumn("label", F.col("i")).checkpoint()
-    for _ in range(max_rounds):
-        member_labels = links.join(labels, "i").groupBy("m").agg(F.min("label").alias("ml"))
-        offered = links.join(member_labels, "m").groupBy("i").agg(F.min("ml").alias("offer"))
-        updated = (
-            labels.join(offered, "i", "left")
-            .select("i", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = updated.alias("u").join(labels.alias("l"), "i").where(F.col("u.label") != F.col("l.label")).count()
-        labels = updated
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("i").alias(item), F.col("label").alias("component"), "size"
+    ``member`` and ``item``, neither null), where items are linked when one
+    member touches both. ``component`` is the smallest item id of the item's
+    component.
+
+    Each member links its smallest item to its others, so a member of n items
+    gives n - 1 links and not n².
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    pairs = edges.select(F.col(member).alias("m"), F.col(item).alias("i")).distinct().checkpoint()
+    links = pairs.join(pairs.groupBy("m").agg(F.min("i").alias("first")), "m").where("i != first")
+    found = connected_components(links, "first", "i")
+    items = pairs.select("i").distinct()
+    labels = items.join(found.withColumnRenamed("node", "i"), "i", "left").select(
+        "i", F.coalesce("component", "i").alias("component")
     )
+    labels = labels.checkpoint()
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("i").alias(item), "component", "size")
