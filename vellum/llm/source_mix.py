@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vellum.operators.joins import broadcast_if_small
+
 #: Bins of the rank; the larger their number, the less of a source is sorted.
 BINS = 4_096
 
@@ -65,7 +67,7 @@ def _rank(doc_id: Column, chance: Column, seed: int) -> Column:
 
 
 def _by_source(rows: DataFrame, table: DataFrame) -> DataFrame:
-    named = table.withColumnRenamed("source", "of")
+    named = broadcast_if_small(table.withColumnRenamed("source", "of"))
     return rows.join(named, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
 
@@ -95,6 +97,7 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float], share: float, most
         .where((F.col("room") >= 0) & (F.col("room") < F.col("words")))
         .groupBy("source")
         .agg(F.min("bin").alias("last_bin"), F.max("room").alias("room"))
+        .checkpoint()
     )
     inside = _by_source(ranked, last).where(F.col("bin") == F.col("last_bin"))
     filled = F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
@@ -114,6 +117,7 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float], share: float, most
         .where((F.col("rank") > F.col("cut")) & (misfit < F.col("gap")))
         .groupBy("source")
         .agg(F.min(F.struct(misfit, "rank")).getField("rank").alias("closing"))
+        .checkpoint()
     )
     return _by_source(_by_source(targets, cut.drop("gap")), closing).drop("wanted").checkpoint()
 
@@ -123,7 +127,7 @@ def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
     ``target``, and ``copies``, the times that the mix takes the document. They
     replace columns of these names."""
     kept = docs.drop("source_size", "target", "copies")
-    mix = plan.select(F.struct("*").alias("_mix"))
+    mix = broadcast_if_small(plan.select(F.struct("*").alias("_mix")))
     rank = _rank(F.col("doc_id"), F.col("_mix.chance"), seed)
     taken = (rank <= F.col("_mix.cut")) | F.coalesce(rank == F.col("_mix.closing"), F.lit(False))
     more = F.coalesce((F.col("_mix.chance") > 0) & taken, F.lit(False))
