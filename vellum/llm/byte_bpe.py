@@ -122,7 +122,8 @@ def encode_text(text: Column, ranks: bytes) -> Column:
     def encode(texts: pa.Array) -> pa.Array:
         return id_lists(*_codec(ranks).runs.encode(texts))
 
-    return encode(text)
+    # Otherwise Spark may encode anew for each use of the ids.
+    return encode.asNondeterministic()(text)
 
 
 def decode_ids(ids: Column, ranks: bytes) -> Column:

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 #: Word runs a worker remembers between batches before it starts afresh.
 REMEMBERED_RUNS = 400_000
 #: Bytes of text encoded at a time, which bounds a worker's memory.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
@@ -72,7 +72,15 @@ class RunEncoder:
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and where each text's ids begin
         (with one more entry for the end). A null text has no ids."""
-        runs, places, first = split_runs(texts.fill_null(""))
+        ids, first = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)]
+        for part in slices(pa.record_batch([texts.fill_null("")], ["text"]), "text"):
+            own, begin = self._encode_part(part["text"])
+            ids.append(own)
+            first.append(first[-1][-1] + begin[1:])
+        return np.concatenate(ids), np.concatenate(first)
+
+    def _encode_part(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        runs, places, first = split_runs(texts)
         pieces = self._ids(runs)
         length = np.fromiter(map(len, pieces), np.int64, len(pieces)) // 4
         begin = np.cumsum(length) - length
