@@ -35,8 +35,9 @@ def _encoder(tokenizer_json: str) -> RunEncoder:
     tokenizer = Tokenizer.from_str(tokenizer_json)
     if tokenizer.normalizer is not None or type(tokenizer.pre_tokenizer).__name__ != "ByteLevel":
         raise ValueError("the tokenizer must be byte-level, without a normaliser")
-    tokenizer.encode_special_tokens = True
-    return RunEncoder(lambda runs: [e.ids for e in tokenizer.encode_batch_fast(runs, add_special_tokens=False)])
+    # The tokenizer's own two steps; without its wrapper they take half the time on single words.
+    split, merge = tokenizer.pre_tokenizer.pre_tokenize_str, tokenizer.model.tokenize
+    return RunEncoder(lambda runs: [[token.id for piece, _ in split(run) for token in merge(piece)] for run in runs])
 
 
 def _with_end(ids: np.ndarray, first: np.ndarray, end_id: int) -> pa.ListArray:

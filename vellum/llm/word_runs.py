@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Word runs a worker remembers between batches before it starts afresh.
-REMEMBERED_RUNS = 400_000
+#: Once a worker remembers this many word runs, it adds no more. The frequent ones come early.
+REMEMBERED_RUNS = 250_000
 #: Bytes of text encoded at a time, which bounds a worker's memory.
 SLICE_BYTES = 4 << 20
 
@@ -63,11 +63,12 @@ class RunEncoder:
         self._seen: dict[str, bytes] = {}
 
     def _ids(self, runs: list[str]) -> list[bytes]:
-        if len(self._seen) > REMEMBERED_RUNS:
-            self._seen = {}
-        new = [r for r in runs if r not in self._seen]
-        self._seen.update(zip(new, (array("I", ids).tobytes() for ids in self._encode_new(new))))
-        return [self._seen[r] for r in runs]
+        new = [run for run in runs if run not in self._seen]
+        found = dict(zip(new, (array("I", ids).tobytes() for ids in self._encode_new(new))))
+        pieces = [self._seen.get(run) or found[run] for run in runs]
+        if len(self._seen) < REMEMBERED_RUNS:
+            self._seen |= found
+        return pieces
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in order, and where each text's ids begin
