@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -105,13 +104,16 @@ def test_sums_and_means_skip_nulls(spark):
     assert (row["sh"], row["st"], row["m"]) == (1, 4, 0.5)
 
 
-def test_flatten_example_and_errors(spark):
-    df = spark.createDataFrame([Row(key=Row(A=1, B=2), value=Row(C=3, D=4))])
+def test_flatten_keeps_nested_and_null_fields(spark):
+    schema = "key struct<shop:string, day:date>, value struct<votes:int, first:struct<id:string, at:int>>"
+    df = spark.createDataFrame([(("US", None), (None, ("R1", 7))), (("UK", None), (5, None))], schema)
     flat = flatten_key_value(df)
-    assert flat.columns == ["A", "B", "C", "D"] and tuple(flat.first()) == (1, 2, 3, 4)
+    assert flat.columns == ["shop", "day", "votes", "first"]
+    assert {tuple(r) for r in flat.collect()} == {("US", None, None, ("R1", 7)), ("UK", None, 5, None)}
     assert all(f.nullable for f in flat.schema.fields)
-    retyped = flatten_key_value(df, {"C": "bigint"})
-    assert isinstance(retyped.schema["C"].dataType, LongType) and retyped.first()["C"] == 3
+    retyped = flatten_key_value(df, {"votes": "bigint"})
+    assert isinstance(retyped.schema["votes"].dataType, LongType)
+    assert {r["votes"] for r in retyped.collect()} == {None, 5}
     null_key = spark.createDataFrame([(None, (3, 4))], "key struct<A:int,B:int>, value struct<C:int,D:int>")
     with pytest.raises(Exception):
         flatten_key_value(null_key).collect()

@@ -206,3 +206,38 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     run()
     assert _rows(RS.read_product_summary(spark, log)) == _rows(summarize_products(reviews))
     assert current_rows(spark, log, ["product_id"]).count() == summarize_products(reviews).count()
+
+
+def test_rows_dated_ahead_lose_nothing(spark, tmp_path):
+    # Made-up rows: the first is dated a year ahead and comes again later; others follow daily.
+    t0 = dt.datetime(2021, 5, 1, 12, tzinfo=UTC)
+    day = dt.timedelta(days=1)
+    reviews = [("R0", "US", (t0 + 365 * day).date(), t0), ("R0", "US", (t0 + 365 * day).date(), t0 + 20 * day)]
+    reviews += [(f"R{k}", "US", (t0 + k * day).date(), t0 + k * day) for k in range(1, 30)]
+    table = spark.createDataFrame(reviews, "review_id string, marketplace string, review_date date, ingested_at timestamp")
+    out = RS.DailyCountOutputs(*(str(tmp_path / n) for n in ("c1", "rows", "c2", "ids")))
+    landing = str(tmp_path / "reviews")
+    cuts = [int((t0 + k * day).timestamp() * 1_000_000) + 1 for k in (0, 8, 16)]
+
+    def count_days():
+        for q in RS.start_marketplace_daily_counts(*(RS.read_landing(spark, landing, table.schema) for _ in range(2)), out):
+            run_to_completion(q)
+
+    _deliver(table, "ingested_at", landing, count_days, cuts)
+    days = {r["review_date"]: (r["rows"], r["reviews"]) for r in RS.read_marketplace_daily_counts(spark, out).collect()}
+    assert days == {reviews[0][2]: (2, 1)} | {r[2]: (1, 1) for r in reviews[2:]}
+
+    votes = [(0, "R0", 1, True, t0 + 365 * day, t0), *((k, "R0", 1, False, t0 + k * day, t0 + k * day) for k in range(1, 30))]
+    voted = spark.createDataFrame(votes, "vote_id bigint, review_id string, voter_id bigint, helpful boolean, voted_at timestamp, received_at timestamp")
+    landing, ck, log = (str(tmp_path / n) for n in ("votes", "ck", "log"))
+    _deliver(voted, "received_at", landing, lambda: run_to_completion(VS.start_hourly_votes(RS.read_landing(spark, landing, voted.schema), ck, log)), cuts)
+    assert VS.read_hourly_votes(spark, log).count() == 30
+
+
+def test_dedup_passes_a_first_copy_however_late(spark, tmp_path):
+    reviews = _reviews(spark)
+    landing, ck, out = (str(tmp_path / n) for n in ("in", "ck", "out"))
+    for part in (reviews.where("ingested_at >= timestamp'2020-01-05 00:00:00+00:00'"), reviews):
+        part.write.mode("append").parquet(landing)
+        run_to_completion(RS.start_review_dedup(RS.read_landing(spark, landing, reviews.schema), ck, out))
+    assert _rows(spark.read.schema(reviews.schema).parquet(out)) == _rows(reviews.dropDuplicates(["review_id", "ingested_at"]))

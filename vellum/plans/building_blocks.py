@@ -33,7 +33,6 @@ from vellum.operators.transforms import (
 )
 from vellum.plans.reviews import (
     HELPFULNESS_SCHEMA,
-    HELPFULNESS_STEP_SQL,
     REVIEW_FIELDS,
     TYPED_SCHEMA,
     helpful_reviews,
@@ -101,10 +100,17 @@ def cast_review_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed_reviews(valid_reviews(_reviews(spark, data_dir)))
 
 
-def sql_helpfulness_step(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The helpfulness ratio added by a SQL step over the typed rows."""
-    typed = typed_reviews(valid_reviews(_reviews(spark, data_dir)))
-    return sql_transform(typed, HELPFULNESS_STEP_SQL)
+VOTE_BAND_STEP = """
+SELECT review_id, product_id, star_rating, total_votes - helpful_votes AS unhelpful_votes,
+       IF(total_votes < 10, 'few', 'many') AS vote_band
+FROM PCOLLECTION
+"""
+
+
+def sql_vote_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unhelpful votes and a band by number of votes, added by a SQL step over
+    the typed rows."""
+    return sql_transform(typed_reviews(valid_reviews(_reviews(spark, data_dir))), VOTE_BAND_STEP)
 
 
 def flatten_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,8 +119,9 @@ def flatten_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_helpfulness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The SQL step's output labelled with the declared seven-field schema."""
-    return conform_schema(sql_helpfulness_step(spark, data_dir), HELPFULNESS_SCHEMA)
+    """Typed rows with their ratio, labelled with the declared seven-field schema."""
+    ratio = guarded_ratio(F.col("helpful_votes"), F.col("total_votes"))
+    return conform_schema(typed_reviews(valid_reviews(_reviews(spark, data_dir))).withColumn("ratio", ratio), HELPFULNESS_SCHEMA)
 
 
 def customer_ids_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,7 +215,9 @@ FILTER_REVIEW_FIELDS_SQL = (
 FULL_MATCH_RATINGS_SQL = "SELECT * FROM reviews WHERE regexp_full_match(star_rating, '[12345]')"
 POSITIVE_VOTE_ROWS_SQL = "SELECT * FROM reviews WHERE total_votes > 0"
 CAST_REVIEW_FIELDS_SQL = _TYPED
-SQL_HELPFULNESS_STEP_SQL = f"""SELECT *, CASE WHEN total_votes = 0 THEN NULL
+VOTE_BANDS_SQL = f"""SELECT review_id, product_id, star_rating, total_votes - helpful_votes AS unhelpful_votes,
+       CASE WHEN total_votes < 10 THEN 'few' ELSE 'many' END AS vote_band FROM ({_TYPED})"""
+CONFORMED_HELPFULNESS_SQL = f"""SELECT *, CASE WHEN total_votes = 0 THEN NULL
        ELSE helpful_votes / CAST(total_votes AS DOUBLE) END AS helpfulness FROM ({_TYPED})"""
 CUSTOMER_IDS_AS_TEXT_SQL = "SELECT review_id, CAST(customer_id AS VARCHAR) AS customer_id FROM reviews"
 PARSE_VALID_RATINGS_SQL = """SELECT review_id, star_rating, CAST(star_rating AS INTEGER) AS rating

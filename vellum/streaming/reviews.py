@@ -23,6 +23,8 @@ from vellum.streaming.sinks import current_rows, start_stream
 # A delivered row is late for the daily counts when it arrives more than this
 # many days after the day it was written.
 DAILY_COUNT_LATENESS_DAYS = 30
+# How far out of delivery order rows may arrive.
+DELIVERY_DISORDER = "7 days"
 
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,41 +70,43 @@ def read_product_summary(spark: SparkSession, changelog: str) -> DataFrame:
     )
 
 
-def deduplicated_reviews(reviews: DataFrame, watermark: str = "7 days") -> DataFrame:
-    """Each (review_id, ingested_at) once (append mode).
+def deduplicated_reviews(reviews: DataFrame) -> DataFrame:
+    """Each (review_id, ingested_at) once (append mode), however late it arrives.
 
-    Exact repeats share ``ingested_at``, so the watermark on it bounds the
-    dedup state: a key is forgotten once rows that old can no longer arrive.
-    ``watermark`` must cover how far out of ``ingested_at`` order rows can
-    arrive.
+    Every key is remembered, so the state grows with the rows and belongs in
+    RocksDB (``vellum.streaming.sinks.use_rocksdb_state``).
     """
-    return reviews.withWatermark("ingested_at", watermark).dropDuplicates(["review_id", "ingested_at"])
+    return reviews.dropDuplicates(["review_id", "ingested_at"])
 
 
-def start_review_dedup(reviews: DataFrame, checkpoint: str, output: str, watermark: str = "7 days", **trigger) -> StreamingQuery:
+def start_review_dedup(reviews: DataFrame, checkpoint: str, output: str, **trigger) -> StreamingQuery:
     """Start the dedup stream, appending each new (review_id, ingested_at) row once."""
-    return start_stream(deduplicated_reviews(reviews, watermark), checkpoint, "append", path=output, **trigger)
+    return start_stream(deduplicated_reviews(reviews), checkpoint, "append", path=output, **trigger)
 
 
-def _kept_for_daily_counts(reviews: DataFrame) -> DataFrame:
+def _daily_counts(reviews: DataFrame, once: list[str], name: str) -> DataFrame:
+    """Rows with new ``once`` per marketplace, day of writing and day of delivery.
+
+    The watermark follows the delivery time, so a review dated ahead does not
+    make the stream drop the reviews after it. A delivery day's counts are
+    closed once the stream is ``DELIVERY_DISORDER`` past it. The keys seen are
+    kept, so a copy counts once whenever it comes.
+    """
     late = F.datediff(utc_date("ingested_at"), F.col("review_date")) > DAILY_COUNT_LATENESS_DAYS
-    kept = reviews.where(F.col("review_date").isNotNull() & ~late)
-    day_ts = F.timestamp_seconds(F.unix_date(F.col("review_date")).cast("bigint") * 86400)
-    # A kept row is at most 30 days late and rows arrive in delivery order, so
-    # a day can receive no more rows once later days are 31 days ahead.
-    return kept.withColumn("_day", day_ts).withWatermark("_day", f"{DAILY_COUNT_LATENESS_DAYS + 1} days")
+    kept = reviews.where(F.col("review_date").isNotNull() & ~late).withWatermark("ingested_at", DELIVERY_DISORDER)
+    by_day = kept.dropDuplicates(once).groupBy("marketplace", "review_date", F.window("ingested_at", "1 day"))
+    return by_day.agg(F.count(F.lit(1)).alias(name)).select("marketplace", "review_date", F.col("window.start").alias("delivered"), name)
 
 
 def daily_row_counts(reviews: DataFrame) -> DataFrame:
-    """Distinct kept (review_id, ingested_at) rows per marketplace and day."""
-    kept = _kept_for_daily_counts(reviews).dropDuplicates(["review_id", "ingested_at", "_day"])
-    return kept.groupBy("marketplace", "_day", "review_date").agg(F.count(F.lit(1)).alias("rows"))
+    """Distinct kept (review_id, ingested_at) rows."""
+    micros = reviews.withColumn("_delivery", F.unix_micros("ingested_at"))
+    return _daily_counts(micros, ["review_id", "_delivery", "review_date"], "rows")
 
 
 def daily_review_counts(reviews: DataFrame) -> DataFrame:
-    """Distinct reviews per marketplace and day."""
-    kept = _kept_for_daily_counts(reviews).dropDuplicates(["marketplace", "_day", "review_id"])
-    return kept.groupBy("marketplace", "_day", "review_date").agg(F.count(F.lit(1)).alias("reviews"))
+    """Distinct reviews."""
+    return _daily_counts(reviews, ["marketplace", "review_date", "review_id"], "reviews")
 
 
 @dataclass
@@ -116,8 +120,7 @@ class DailyCountOutputs:
 
 def start_marketplace_daily_counts(reviews_rows: DataFrame, reviews_ids: DataFrame, out: DailyCountOutputs, **trigger) -> list[StreamingQuery]:
     """Two queries over the same landing folder: row counts and distinct
-    review counts per (marketplace, day). Each discards a day's state once
-    the watermark passes it."""
+    review counts per (marketplace, day)."""
     return [
         start_stream(daily_row_counts(reviews_rows), out.rows_checkpoint, "update", changelog=out.rows_changelog, **trigger),
         start_stream(daily_review_counts(reviews_ids), out.reviews_checkpoint, "update", changelog=out.reviews_changelog, **trigger),
@@ -125,9 +128,9 @@ def start_marketplace_daily_counts(reviews_rows: DataFrame, reviews_ids: DataFra
 
 
 def read_marketplace_daily_counts(spark: SparkSession, out: DailyCountOutputs) -> DataFrame:
-    """Current daily counts: distinct rows and distinct reviews per marketplace and day."""
-    keys = ["marketplace", "_day", "review_date"]
-    rows = current_rows(spark, out.rows_changelog, keys)
-    ids = current_rows(spark, out.reviews_changelog, keys)
-    joined = rows.join(ids, keys, "full")
-    return joined.select("marketplace", "review_date", "rows", "reviews")
+    """Current daily counts over all delivery days: distinct rows and distinct
+    reviews per marketplace and day."""
+    keys = ["marketplace", "review_date"]
+    rows = current_rows(spark, out.rows_changelog, [*keys, "delivered"]).groupBy(*keys).agg(F.sum("rows").alias("rows"))
+    ids = current_rows(spark, out.reviews_changelog, [*keys, "delivered"]).groupBy(*keys).agg(F.sum("reviews").alias("reviews"))
+    return rows.join(ids, keys, "full").select("marketplace", "review_date", "rows", "reviews")

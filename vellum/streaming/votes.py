@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vellum.functions.time import utc_hour_start
 from vellum.streaming.sinks import current_rows, start_stream
 
 LATE_VOTE_SECONDS = 3 * 24 * 3600
@@ -83,28 +84,22 @@ def read_vote_tallies(spark: SparkSession, changelog: str) -> DataFrame:
 
 
 def hourly_vote_updates(votes: DataFrame) -> DataFrame:
-    """Votes per review and UTC hour of voting, without votes received more
-    than three days after they were cast (update mode).
-
-    A vote counts by its first arrival; a copy received more than three days
-    late can only follow a first arrival that was late too, so dropping late
-    rows before the dedup gives the same result. The three-day watermark on
-    ``voted_at`` then bounds both the dedup state and the hourly windows: no
-    kept vote can reach a window once the stream is three days past it.
+    """Votes per review, UTC hour of voting and day of delivery, without votes
+    received more than three days after they were cast (update mode).
+
+    The watermark follows the delivery time, so a vote dated ahead does not make
+    the stream drop the votes after it. A delivery day's counts are closed once
+    the stream is three days past it, and ``read_hourly_votes`` adds up the days.
+    A vote counts by its first arrival; its copies are known for three days,
+    as long as a copy of a vote cast in the past can be on time.
     """
     lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("voted_at"))
     on_time = earliest_copies(votes.where(lag <= F.lit(LATE_VOTE_SECONDS * 1_000_000)))
-    deduped = on_time.withWatermark("voted_at", "3 days").dropDuplicatesWithinWatermark(["vote_id"])
-    counted = deduped.groupBy("review_id", F.window("voted_at", "1 hour")).agg(
+    deduped = on_time.withWatermark("received_at", "3 days").dropDuplicatesWithinWatermark(["vote_id"])
+    counted = deduped.groupBy("review_id", utc_hour_start("voted_at").alias("window_start"), F.window("received_at", "1 day")).agg(
         F.count(F.lit(1)).alias("votes"), F.count(F.when(F.col("helpful"), 1)).alias("helpful")
     )
-    return counted.select(
-        "review_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "votes",
-        "helpful",
-    )
+    return counted.select("review_id", "window_start", F.col("window.start").alias("delivered"), "votes", "helpful")
 
 
 def start_hourly_votes(votes: DataFrame, checkpoint: str, changelog: str, **trigger) -> StreamingQuery:
@@ -113,7 +108,8 @@ def start_hourly_votes(votes: DataFrame, checkpoint: str, changelog: str, **trig
 
 
 def read_hourly_votes(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current hourly counts: each (review, hour) window's latest published row."""
-    return current_rows(spark, changelog, ["review_id", "window_start"]).select(
-        "review_id", "window_start", "window_end", "votes", "helpful"
+    """Current hourly counts of each review over all delivery days."""
+    by_day = current_rows(spark, changelog, ["review_id", "window_start", "delivered"])
+    return by_day.groupBy("review_id", "window_start").agg(F.sum("votes").alias("votes"), F.sum("helpful").alias("helpful")).select(
+        "review_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "votes", "helpful"
     )
