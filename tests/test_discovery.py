@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcompare import duck_views
+from vellum.operators.biases import fit_biases
 from vellum.operators.components import linked_components
 from vellum.operators.minhash import near_duplicate_pairs
 from vellum.plans import discovery as D
@@ -103,6 +104,30 @@ def test_components_on_a_chain(spark):
     assert got == {"a": ("a", 4), "b": ("a", 4), "c": ("a", 4), "d": ("a", 4), "z": ("z", 1)}
 
 
+def test_components_of_a_long_chain_and_a_wide_star(spark):
+    # Made-up graph: member k touches items k and k + 1; one more member touches 500 other items.
+    chain = [(f"m{k}", k + d) for k in range(1_000) for d in (0, 1)]
+    edges = spark.createDataFrame([*chain, *(("hub", 5_000 + k) for k in range(500))], "m string, i long")
+    got = {r["i"]: (r["component"], r["size"]) for r in linked_components(edges, "i", "m").collect()}
+    assert got == {k: (0, 1_001) for k in range(1_001)} | {5_000 + k: (5_000, 500) for k in range(500)}
+
+
+def test_biases_with_a_hot_and_dense_item(spark):
+    # Made-up ratings: 300 users rate 6 items, and one item a third of the time.
+    draw = np.random.default_rng(3)
+    rows = [(int(i), u, float(draw.integers(1, 6))) for u in range(300) for i in [*range(1, 6), 0, 0]]
+    mu, items, _ = fit_biases(spark.createDataFrame(rows, "i long, u long, r double"), "i", "u", "r")
+    a, y = np.zeros((307, 307)), np.zeros(307)
+    for i, u, r in rows:
+        at = np.array([i, 6 + u, 306])
+        a[np.ix_(at, at)] += 1
+        y[at] += r
+    a[np.arange(306), np.arange(306)] += 10.0
+    exact = np.linalg.solve(a, y)
+    assert abs(mu - exact[306]) < 1e-3
+    assert all(abs(row["bias"] - exact[row["i"]]) < 1e-3 for row in items.collect())
+
+
 def _jaccard_words(a, b):
     def sh(t):
         w = t.lower().split()

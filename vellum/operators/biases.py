@@ -1,18 +1,21 @@
 """Ridge-regularised additive biases: rating ≈ mu + b_item + b_user.
 
 The objective is the sum of squared residuals plus ``lam`` times the sum of
-all squared biases (mu is not penalised). It is strictly convex, and each
-block has a closed form given the others:
-
-    b_item = sum over the item's ratings of (r - mu - b_user) / (n_item + lam)
+all squared biases (mu is not penalised). It is strictly convex. Each round
+solves for the mean and all item biases together, given the user biases, and
+then for the user biases. With n an item's ratings and e their mean less the
+users' biases:
+
+    w      = lam * n / (n + lam)
+    mu     = sum of w * e over all items / sum of w
+    b_item = n * (e - mu) / (n + lam)
     b_user = sum over the user's ratings of (r - mu - b_item) / (n_user + lam)
-    mu     = mean over all ratings of (r - b_item - b_user)
 
-Block coordinate descent over these three steps converges to the unique
-minimiser. Every step is a join of the ratings with one bias table followed
-by a grouped sum, so it scales with the ratings. Each round's bias tables
-are checkpointed to the shared folder, which keeps the lineage a lost
-executor would replay to one round.
+Solving the mean with the items keeps the number of rounds small however many
+ratings an item has, so there is no round limit. Every step is a join of the
+ratings with one bias table followed by a grouped sum, so it scales with the
+ratings. Each round's tables are checkpointed to the shared folder, which keeps
+the lineage a lost executor would replay to one round.
 """
 
 from __future__ import annotations
@@ -23,72 +26,27 @@ from pyspark.sql import functions as F
 from vellum.sources.workspace import ensure_checkpoint_dir
 
 
-def _max_change(new: DataFrame, old: DataFrame, key: str, name: str) -> DataFrame:
-    """One row ``(name, largest absolute change)`` of a bias between rounds."""
-    joined = new.join(old, key, "full")
-    change = F.abs(F.coalesce(F.col("new"), F.lit(0.0)) - F.coalesce(F.col("old"), F.lit(0.0)))
-    return joined.agg(F.lit(name).alias("what"), F.coalesce(F.max(change), F.lit(0.0)).alias("value"))
-
-
 def fit_biases(
-    ratings: DataFrame,
-    item: str,
-    user: str,
-    rating: str,
-    lam: float = 10.0,
-    tolerance: float = 1e-6,
-    max_rounds: int = 500,
+    ratings: DataFrame, item: str, user: str, rating: str, lam: float = 10.0, tolerance: float = 1e-6
 ) -> tuple[float, DataFrame, DataFrame]:
     """``(mu, item_biases, user_biases)``; the bias tables have columns
-    ``item, n, bias`` and ``user, n, bias``."""
-    spark = ratings.sparkSession
-    ensure_checkpoint_dir(spark)
+    ``item, n, bias`` and ``user, n, bias``. Without ratings, mu is 0."""
+    ensure_checkpoint_dir(ratings.sparkSession)
     r = ratings.select(F.col(item).alias("i"), F.col(user).alias("u"), F.col(rating).cast("double").alias("r")).checkpoint()
-    mu = r.agg(F.avg("r")).first()[0]
-    if mu is None:
-        empty_items = r.select(F.col("i").alias(item), F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("bias"))
-        empty_users = r.select(F.col("u").alias(user), F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("bias"))
-        return 0.0, empty_items, empty_users
-    user_bias = r.select("u").distinct().withColumn("bu", F.lit(0.0)).checkpoint()
-    item_bias = None
-    for _ in range(max_rounds):
-        new_item = (
-            r.join(user_bias, "u")
-            .groupBy("i")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("r") - F.lit(mu) - F.col("bu")).alias("s"))
-            .select("i", "n", (F.col("s") / (F.col("n") + F.lit(lam))).alias("bi"))
-            .checkpoint()
-        )
-        new_user = (
-            r.join(new_item.select("i", "bi"), "i")
-            .groupBy("u")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("r") - F.lit(mu) - F.col("bi")).alias("s"))
-            .select("u", "n", (F.col("s") / (F.col("n") + F.lit(lam))).alias("bu"))
-            .checkpoint()
-        )
-        # The new mean and both changes come back in one job.
-        mean = (
-            r.join(new_item.select("i", "bi"), "i")
-            .join(new_user.select("u", "bu"), "u")
-            .agg(F.lit("mu").alias("what"), F.avg(F.col("r") - F.col("bi") - F.col("bu")).alias("value"))
-        )
-        checks = mean.unionByName(
-            _max_change(new_user.select("u", F.col("bu").alias("new")), user_bias.select("u", F.col("bu").alias("old")), "u", "user")
-        )
-        if item_bias is not None:
-            checks = checks.unionByName(
-                _max_change(new_item.select("i", F.col("bi").alias("new")), item_bias.select("i", F.col("bi").alias("old")), "i", "item")
-            )
-        values = {row["what"]: row["value"] for row in checks.collect()}
-        new_mu = values["mu"]
-        change = max(values["user"], values.get("item", float("inf")), abs(new_mu - mu))
-        mu, item_bias, user_bias = new_mu, new_item, new_user
-        if change < tolerance:
-            break
-    else:
-        raise RuntimeError(f"biases did not converge in {max_rounds} rounds")
+    users = r.select("u").distinct().select("u", F.lit(0).cast("bigint").alias("n"), F.lit(0.0).alias("bu")).checkpoint()
+    n = F.col("n")
+    weight = lam * n / (n + lam)
+    change = float("inf")
+    while change >= tolerance:
+        levels = r.join(users.select("u", "bu"), "u").groupBy("i").agg(F.count("r").alias("n"), F.avg(F.col("r") - F.col("bu")).alias("e")).checkpoint()
+        mu = levels.agg(F.sum(weight * F.col("e")) / F.sum(weight)).first()[0] or 0.0
+        items = levels.select("i", "n", (n * (F.col("e") - mu) / (n + lam)).alias("bi"))
+        rest = F.col("r") - mu - F.col("bi")
+        new = r.join(items.select("i", "bi"), "i").groupBy("u").agg(F.count("r").alias("n"), (F.sum(rest) / (F.count("r") + lam)).alias("bu")).checkpoint()
+        moved = new.join(users.select("u", F.col("bu").alias("before")), "u").agg(F.max(F.abs(F.col("bu") - F.col("before"))))
+        change, users = moved.first()[0] or 0.0, new
     return (
         mu,
-        item_bias.select(F.col("i").alias(item), "n", F.col("bi").alias("bias")),
-        user_bias.select(F.col("u").alias(user), "n", F.col("bu").alias("bias")),
+        items.select(F.col("i").alias(item), "n", F.col("bi").alias("bias")),
+        users.select(F.col("u").alias(user), "n", F.col("bu").alias("bias")),
     )
