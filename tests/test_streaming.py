@@ -7,7 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from vellum.plans.incremental import IncrementalProductSummary, delivery_date
+from vellum.plans.incremental import IncrementalProductSummary, delivered_on, delivery_date
 from vellum.plans.reviews import summarize_products
 from vellum.plans.votes import tally_votes
 from vellum.operators.dedup import first_votes
@@ -241,3 +241,21 @@ def test_dedup_passes_a_first_copy_however_late(spark, tmp_path):
         part.write.mode("append").parquet(landing)
         run_to_completion(RS.start_review_dedup(RS.read_landing(spark, landing, reviews.schema), ck, out))
     assert _rows(spark.read.schema(reviews.schema).parquet(out)) == _rows(reviews.dropDuplicates(["review_id", "ingested_at"]))
+
+
+def test_a_run_reads_only_its_days_and_finished_snapshots(spark, tmp_path, capsys):
+    reviews = _reviews(spark)
+    days = sorted(r[0] for r in reviews.select(delivery_date().alias("d")).distinct().collect())
+    reviews.write.parquet(str(tmp_path / "reviews"))
+    stored = spark.read.parquet(str(tmp_path / "reviews"))
+    delivered_on(stored, days[:1]).explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line)
+    assert "GreaterThanOrEqual(ingested_at" in pushed and "LessThan(ingested_at" in pushed
+
+    table = IncrementalProductSummary(spark, str(tmp_path / "state"))
+    table.apply(stored, days)
+    # A snapshot that was stopped half-way: its folder holds no rows.
+    table.partials().where("false").write.parquet(str(tmp_path / "state" / "snapshots" / "000000009-stopped"))
+    assert _rows(table.summary()) == _rows(summarize_products(reviews))
+    assert table.compact() is not None
+    assert _rows(table.summary()) == _rows(summarize_products(reviews))

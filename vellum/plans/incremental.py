@@ -13,8 +13,10 @@ State lives under a folder of the caller's choice:
 * ``applied/run=<seq>-<id>/``: which deliveries a run applied. Writing this
   is a run's commit: a run stopped before it leaves an uncommitted changes
   folder that readers ignore, and its deliveries count as unapplied;
-* ``snapshots/upto=<seq>/``: optional compactions of all products as of a
-  committed run, so reads need not go back to the first run.
+* ``snapshots/<seq>-<id>/``: optional compactions of all products as of a
+  committed run, so reads need not go back to the first run;
+* ``finished_snapshots/``: which of them were written to the end. Readers pass
+  over the others.
 
 The table as of now is, per product, its row from the latest committed run
 that touched it (or from the newest snapshot). Applying a delivery again
@@ -28,12 +30,12 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.functions.time import utc_date
+from vellum.functions.time import MICROS_PER_DAY, utc_date
 from vellum.functions.validation import checked_int, guarded_ratio, rating_value, valid_review
 from vellum.sources.tables import read_table
 from vellum.sources.workspace import fresh_path
@@ -88,6 +90,15 @@ def summary_from_partials(partials: DataFrame) -> DataFrame:
     )
 
 
+def delivered_on(reviews: DataFrame, days: list[date]) -> DataFrame:
+    """Rows delivered on ``days``. The range from the first to the last day is
+    pushed into the scan, so files without those days are skipped."""
+    first, end = ((day - date(1970, 1, 1)).days * MICROS_PER_DAY for day in (min(days), max(days) + timedelta(days=1)))
+    delivered = F.col("ingested_at")
+    between = (delivered >= F.timestamp_micros(F.lit(first))) & (delivered < F.timestamp_micros(F.lit(end)))
+    return reviews.where(between & delivery_date().isin(*days))
+
+
 class IncrementalProductSummary:
     """The per-product summary table maintained delivery by delivery."""
 
@@ -124,13 +135,12 @@ class IncrementalProductSummary:
         return sorted({(r["seq"], r["run_id"]) for r in log.select("seq", "run_id").distinct().collect()})
 
     def _latest_snapshot(self) -> tuple[int, DataFrame] | None:
-        snaps = self._read_optional(self._dir("snapshots"))
-        if snaps is None:
-            return None
-        upto = snaps.agg(F.max("upto")).first()[0]
-        if upto is None:
+        """The newest snapshot whose writing finished, as its own log says."""
+        finished = self._read_optional(self._dir("finished_snapshots"))
+        newest = finished and finished.orderBy(F.desc("upto"), "name").first()
+        if not newest:
             return None
-        return upto, snaps.where(F.col("upto") == upto).drop("upto")
+        return newest["upto"], self.spark.read.parquet(f"{self._dir('snapshots')}/{newest['name']}")
 
     def partials(self) -> DataFrame | None:
         """Per product, the sums and counts as of the last committed run, or
@@ -169,7 +179,7 @@ class IncrementalProductSummary:
         todo = sorted(set(deliveries) - done)
         if not todo:
             return []
-        delta = product_partials(reviews.where(delivery_date().isin(*todo)))
+        delta = product_partials(delivered_on(reviews, todo))
         current = self.partials()
         if current is None:
             merged = delta
@@ -198,7 +208,10 @@ class IncrementalProductSummary:
         snapshot = self._latest_snapshot()
         if snapshot and snapshot[0] >= upto:
             return snapshot[0]
-        self.partials().write.parquet(f"{self._dir('snapshots')}/upto={upto}")
+        name = f"{upto:09d}-{uuid.uuid4().hex}"
+        self.partials().write.parquet(f"{self._dir('snapshots')}/{name}")
+        finished = self.spark.createDataFrame([(upto, name)], "upto int, name string")
+        finished.coalesce(1).write.mode("append").parquet(self._dir("finished_snapshots"))
         return upto
 
     def summary(self) -> DataFrame:
