@@ -137,6 +137,16 @@ def _jaccard_words(a, b):
     return len(x & y) / len(x | y)
 
 
+def test_a_text_copied_thousands_of_times_keeps_all_pairs(spark):
+    # Made-up texts: one text 2,500 times and one near copy of it.
+    words = [f"w{i}" for i in range(60)]
+    texts = [(i, " ".join(words)) for i in range(2_500)] + [(9_999, " ".join(words[:-1] + ["edit"]))]
+    pairs = near_duplicate_pairs(spark.createDataFrame(texts, "id int, t string"), "id", "t")
+    found = pairs.groupBy("similarity").agg(F.count("*"), F.count_distinct("id_a", "id_b")).orderBy("similarity").collect()
+    near, same = 2_500, 2_500 * 2_499 // 2
+    assert [tuple(r) for r in found] == [(57 / 59, near, near), (1.0, same, same)]
+
+
 def test_near_duplicates_recall_and_precision(spark):
     # Made-up texts: random word sequences and edited copies of them.
     rng = np.random.default_rng(7)

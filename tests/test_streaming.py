@@ -201,6 +201,8 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     upto = compact_changelog(spark, log, ["product_id"])
     assert _rows(RS.read_product_summary(spark, log)) == before
     assert compact_changelog(spark, log, ["product_id"]) == upto
+    # A later snapshot that was stopped half-way: its folder holds no rows.
+    current_rows(spark, log, ["product_id"]).where("false").write.parquet(f"{log}/_compacted/snapshots/000000099-stopped")
     later = reviews.where("ingested_at >= timestamp'2020-01-05 00:00:00+00:00'")
     later.write.parquet(f"{landing}/late")
     run()

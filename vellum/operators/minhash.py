@@ -1,27 +1,33 @@
 """Near-duplicate text pairs by MinHash with banding, verified exactly.
 
-1. A text's shingles are its distinct runs of ``k`` consecutive words.
+1. A text's shingles are its distinct runs of ``k`` consecutive words, kept as
+   64-bit hashes (``xxhash64``, in the JVM).
 2. Texts with the *same* shingle set are grouped first; every pair inside
    such a group has similarity 1. Only one representative per group goes
    through the candidate search, so a text copied many times does not flood
    the banding step.
-3. Each shingle is hashed once (``xxhash64``, in the JVM). Each
-   representative then gets ``bands * rows`` MinHash values from universal
-   hashes ``(a * x + b) mod p`` of those hashes, computed with numpy in an
+3. Each representative gets ``bands * rows`` MinHash values from universal
+   hashes ``(a * x + b) mod p`` of its shingles, computed with numpy in an
    Arrow-batched UDF. A pair is a candidate when all ``rows`` values of some
    band agree; with 20 bands of 5 rows, a pair at Jaccard 0.8 is a candidate
    with probability 0.9996.
 4. Candidates are verified with their exact Jaccard index from the shingle
    sets; verified group pairs are expanded to their member texts.
+
+Groups of any size are paired in blocks, so that the pairs of a text copied
+thousands of times, or of a crowded bucket, are formed by many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.operators.joins import broadcast_if_small
 from vellum.sources.workspace import ensure_checkpoint_dir
 
 DEFAULT_BANDS = 20
 DEFAULT_ROWS = 5
+#: Members of a group that one task pairs with as many others.
+BLOCK_MEMBERS = 1_000
 
 
 def words_of(text: Column) -> Column:
@@ -30,13 +36,13 @@ def words_of(text: Column) -> Column:
 
 
 def with_shingles(docs: DataFrame, text_col: str, k: int = 3, out: str = "sh") -> DataFrame:
-    """Add the distinct runs of ``k`` words of ``text_col`` (compiled n-gram
-    transformer, no per-row Python)."""
+    """Add the hashes of the distinct runs of ``k`` words of ``text_col``
+    (compiled n-gram transformer, no per-row Python)."""
     from pyspark.ml.feature import NGram
 
     worded = docs.withColumn("_words", words_of(F.col(text_col)))
     grams = NGram(n=k, inputCol="_words", outputCol="_grams").transform(worded)
-    return grams.withColumn(out, F.array_distinct("_grams")).drop("_words", "_grams")
+    return grams.withColumn(out, F.array_distinct(F.transform("_grams", lambda gram: F.xxhash64(gram)))).drop("_words", "_grams")
 
 
 # Universal hashing modulo a prime just above 2**32; coefficients are drawn
@@ -46,9 +52,9 @@ MINHASH_SEED = 20240611
 
 
 def minhash_udf(n: int):
-    """Arrow-batched UDF: shingle set to ``n`` MinHash values. Shingles are
-    hashed with 64-bit xxHash, then ``(a * x + b) mod p`` is applied to all
-    hashes at once with numpy and minimised per coefficient pair."""
+    """Arrow-batched UDF: shingle hashes to ``n`` MinHash values.
+    ``(a * x + b) mod p`` is applied to all hashes of a text at once with numpy
+    and minimised per coefficient pair."""
     import numpy as np
     import pandas as pd
 
@@ -58,15 +64,13 @@ def minhash_udf(n: int):
 
     def signatures(shingle_sets: pd.Series) -> pd.Series:
         import numpy as np
-        import xxhash
 
         out = []
         for shingles in shingle_sets:
             if shingles is None or len(shingles) == 0:
                 out.append(np.full(len(a), -1, dtype=np.int64))
                 continue
-            hashed = np.fromiter((xxhash.xxh64_intdigest(s) for s in shingles), dtype=np.uint64, count=len(shingles))
-            x = (hashed & np.uint64(0xFFFFFFFF))[None, :]
+            x = (np.asarray(shingles, np.int64).view(np.uint64) & np.uint64(0xFFFFFFFF))[None, :]
             values = (a[:, None] * x + b[:, None]) % np.uint64(MINHASH_PRIME)
             out.append(values.min(axis=1).astype(np.int64))
         return pd.Series(out)
@@ -84,6 +88,22 @@ def jaccard(a: Column, b: Column) -> Column:
     return F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
 
 
+def pairs_within(rows: DataFrame, key: str, member: str) -> DataFrame:
+    """``a, b`` (``a < b``) for all pairs of members that share a key.
+
+    A key with more than ``BLOCK_MEMBERS`` members is cut into blocks of about
+    that size, and every two blocks meet under a join key of their own."""
+    size = F.count(F.lit(1))
+    crowded = rows.groupBy(key).agg(F.ceil(size / BLOCK_MEMBERS).cast("int").alias("blocks")).where("blocks > 1")
+    placed = rows.join(broadcast_if_small(crowded), key, "left").select(key, member, F.coalesce("blocks", F.lit(1)).alias("blocks"))
+    placed = placed.withColumn("block", F.pmod(F.xxhash64(member), "blocks").cast("int"))
+    own, last = F.col("block"), F.col("blocks") - 1
+    left = placed.select(key, F.col(member).alias("x"), own.alias("i"), F.explode(F.sequence(own, last)).alias("j"))
+    right = placed.select(key, F.col(member).alias("y"), F.explode(F.sequence(F.lit(0), own)).alias("i"), own.alias("j"))
+    met = left.join(right, [key, "i", "j"]).where("x != y and (i < j or x < y)")
+    return met.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
+
+
 def near_duplicate_pairs(
     docs: DataFrame,
     id_col: str,
@@ -109,41 +129,23 @@ def near_duplicate_pairs(
     # The shingle sets feed the grouping, the signatures and the exact check;
     # they are checkpointed once so the texts are split and hashed once.
     ensure_checkpoint_dir(spark)
-    keyed = shingled.withColumn("set_key", F.sha2(F.array_join(F.array_sort("sh"), "\n"), 256)).checkpoint()
+    sorted_hashes = F.array_join(F.array_sort("sh").cast("array<string>"), " ")
+    keyed = shingled.withColumn("set_key", F.unhex(F.sha2(sorted_hashes, 256))).checkpoint()
     members = keyed.select("set_key", "id")
     reps = keyed.groupBy("set_key").agg(F.first("sh").alias("sh"))
 
-    sig = reps.select("set_key", "sh", minhash_signature(F.col("sh"), bands * rows).alias("sig"))
-    band_keys = F.transform(
-        F.sequence(F.lit(0), F.lit(bands - 1)),
-        lambda b: F.xxhash64(b, F.slice(F.col("sig"), b * rows + 1, rows)),
-    )
-    buckets = sig.select("set_key", F.posexplode(band_keys).alias("band", "bucket"))
-    a, b = buckets.alias("a"), buckets.alias("b")
-    candidates = (
-        a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.bucket") == F.col("b.bucket")))
-        .where(F.col("a.set_key") < F.col("b.set_key"))
-        .select(F.col("a.set_key").alias("ka"), F.col("b.set_key").alias("kb"))
-        .distinct()
-    )
-    ra, rb = reps.alias("ra"), reps.alias("rb")
+    signed = reps.select("set_key", minhash_signature(F.col("sh"), bands * rows).alias("sig"))
+    band_keys = F.array(*(F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)))
+    buckets = signed.select("set_key", F.explode(band_keys).alias("bucket")).checkpoint()
+    candidates = pairs_within(buckets, "bucket", "set_key").distinct()
+    ra, rb = reps.toDF("a", "sh_a"), reps.toDF("b", "sh_b")
     verified = (
-        candidates.join(ra, F.col("ka") == F.col("ra.set_key"))
-        .join(rb, F.col("kb") == F.col("rb.set_key"))
-        .select("ka", "kb", jaccard(F.col("ra.sh"), F.col("rb.sh")).alias("similarity"))
-        .where(F.col("similarity") >= threshold)
-    )
-    ma, mb = members.alias("ma"), members.alias("mb")
-    across = (
-        verified.join(ma, F.col("ka") == F.col("ma.set_key"))
-        .join(mb, F.col("kb") == F.col("mb.set_key"))
-        .select(F.col("ma.id").alias("x"), F.col("mb.id").alias("y"), "similarity")
-    )
-    within = (
-        ma.join(mb, (F.col("ma.set_key") == F.col("mb.set_key")) & (F.col("ma.id") < F.col("mb.id")))
-        .select(F.col("ma.id").alias("x"), F.col("mb.id").alias("y"), F.lit(1.0).alias("similarity"))
+        candidates.join(ra, "a").join(rb, "b").select("a", "b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
+    ).where(F.col("similarity") >= threshold)
+    across = verified.join(members.toDF("a", "x"), "a").join(members.toDF("b", "y"), "b").where("x != y")
+    same = pairs_within(members, "set_key", "id").withColumn("similarity", F.lit(1.0))
+    return (
+        across.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "similarity")
+        .unionByName(same)
+        .toDF(f"{id_col}_a", f"{id_col}_b", "similarity")
     )
-    pairs = across.unionByName(within)
-    return pairs.select(
-        F.least("x", "y").alias(f"{id_col}_a"), F.greatest("x", "y").alias(f"{id_col}_b"), "similarity"
-    ).where(F.col(f"{id_col}_a") != F.col(f"{id_col}_b"))

@@ -37,6 +37,7 @@ from pyspark.sql import functions as F
 
 from vellum.functions.time import MICROS_PER_DAY, utc_date
 from vellum.functions.validation import checked_int, guarded_ratio, rating_value, valid_review
+from vellum.sources.snapshots import latest_snapshot, read_if_written, write_snapshot
 from vellum.sources.tables import read_table
 from vellum.sources.workspace import fresh_path
 
@@ -109,16 +110,8 @@ class IncrementalProductSummary:
     def _dir(self, name: str) -> str:
         return f"{self.state_dir}/{name}"
 
-    def _read_optional(self, path: str) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-                return None
-            raise
-
     def _log(self) -> DataFrame | None:
-        return self._read_optional(self._dir("applied"))
+        return read_if_written(self.spark, self._dir("applied"))
 
     def applied(self) -> set[date]:
         """Deliveries already applied (one row per delivery day: small)."""
@@ -134,14 +127,6 @@ class IncrementalProductSummary:
             return []
         return sorted({(r["seq"], r["run_id"]) for r in log.select("seq", "run_id").distinct().collect()})
 
-    def _latest_snapshot(self) -> tuple[int, DataFrame] | None:
-        """The newest snapshot whose writing finished, as its own log says."""
-        finished = self._read_optional(self._dir("finished_snapshots"))
-        newest = finished and finished.orderBy(F.desc("upto"), "name").first()
-        if not newest:
-            return None
-        return newest["upto"], self.spark.read.parquet(f"{self._dir('snapshots')}/{newest['name']}")
-
     def partials(self) -> DataFrame | None:
         """Per product, the sums and counts as of the last committed run, or
         None before the first: the newest snapshot, then each product's row
@@ -149,7 +134,7 @@ class IncrementalProductSummary:
         runs = self._committed_runs()
         if not runs:
             return None
-        snapshot = self._latest_snapshot()
+        snapshot = latest_snapshot(self.spark, self.state_dir)
         base = snapshot[0] if snapshot else 0
         later = [run for seq, run in runs if seq > base]
         parts = []
@@ -205,13 +190,10 @@ class IncrementalProductSummary:
         if not runs:
             return None
         upto = runs[-1][0]
-        snapshot = self._latest_snapshot()
+        snapshot = latest_snapshot(self.spark, self.state_dir)
         if snapshot and snapshot[0] >= upto:
             return snapshot[0]
-        name = f"{upto:09d}-{uuid.uuid4().hex}"
-        self.partials().write.parquet(f"{self._dir('snapshots')}/{name}")
-        finished = self.spark.createDataFrame([(upto, name)], "upto int, name string")
-        finished.coalesce(1).write.mode("append").parquet(self._dir("finished_snapshots"))
+        write_snapshot(self.partials(), self.state_dir, upto)
         return upto
 
     def summary(self) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vellum.sources.snapshots import latest_snapshot, write_snapshot
+
 BATCH_COLUMN = "batch"
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -81,21 +83,8 @@ def run_to_completion(query: StreamingQuery) -> None:
         raise error
 
 
-SNAPSHOTS = "_snapshots"
-
-
-def _latest_snapshot(spark: SparkSession, changelog: str):
-    """``(batch, DataFrame)`` of the newest compacted snapshot, or ``None``."""
-    try:
-        snaps = spark.read.parquet(f"{changelog}/{SNAPSHOTS}")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    upto = snaps.agg(F.max("upto")).first()[0]
-    if upto is None:
-        return None
-    return upto, snaps.where(F.col("upto") == upto).drop("upto")
+#: Where a changelog keeps its snapshots. Spark's readers of the changelog skip the folder.
+COMPACTED = "_compacted"
 
 
 def _effective_log(spark: SparkSession, changelog: str, schema=None, upto: int | None = None) -> DataFrame:
@@ -107,7 +96,7 @@ def _effective_log(spark: SparkSession, changelog: str, schema=None, upto: int |
     log = reader.parquet(changelog)
     if upto is not None:
         log = log.where(F.col(BATCH_COLUMN) <= upto)
-    snapshot = _latest_snapshot(spark, changelog)
+    snapshot = latest_snapshot(spark, f"{changelog}/{COMPACTED}")
     if snapshot is not None:
         base, snap = snapshot
         batch_type = log.schema[BATCH_COLUMN].dataType
@@ -132,17 +121,17 @@ def current_rows(spark: SparkSession, changelog: str, keys: Sequence[str], schem
 
 
 def compact_changelog(spark: SparkSession, changelog: str, keys: Sequence[str]) -> int:
-    """Write the current rows as of the newest batch to
-    ``<changelog>/_snapshots/upto=<batch>`` and return that batch number.
+    """Write the current rows as of the newest batch as a snapshot beside the
+    changelog's batches and return that batch number.
 
     Readers then skip every batch up to it. Nothing is deleted: older batch
     folders stay where the stream wrote them. Safe to run while the stream
     writes newer batches.
     """
     upto = spark.read.parquet(changelog).agg(F.max(BATCH_COLUMN)).first()[0]
-    snapshot = _latest_snapshot(spark, changelog)
+    snapshot = latest_snapshot(spark, f"{changelog}/{COMPACTED}")
     if snapshot is not None and snapshot[0] >= upto:
         return snapshot[0]
     rows = _latest_per_key(_effective_log(spark, changelog, upto=upto), keys)
-    rows.write.parquet(f"{changelog}/{SNAPSHOTS}/upto={upto}")
+    write_snapshot(rows, f"{changelog}/{COMPACTED}", upto)
     return upto
