@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import datetime
+import glob
 import math
 import os
 
 
-def duck_views(con, data_dir: str, tables=("reviews", "review_updates", "vote_events", "marketplaces", "review_files", "lineitem", "events", "embeddings")):
-    for t in tables:
-        path = f"{data_dir}/{t}.parquet"
-        if os.path.exists(path):
-            con.sql(f"CREATE OR REPLACE VIEW {t} AS SELECT * FROM '{path}'")
+def duck_views(con, data_dir: str):
+    """One view for each Parquet table in the folder."""
+    for path in sorted(glob.glob(f"{data_dir}/*.parquet")):
+        con.sql(f"""CREATE OR REPLACE VIEW "{os.path.basename(path).removesuffix('.parquet')}" AS SELECT * FROM '{path}'""")
 
 
 def _norm(v):
