@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 import corpus_pipeline as pipeline
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -29,3 +31,17 @@ def test_odd_and_empty_documents(spark, odd_docs):
         for _, stage in pipeline.STAGES:
             docs = stage(spark, docs, "")
             docs.collect()
+
+
+def test_scripts_of_many_characters_stay(spark):
+    # Made-up texts: words of two Han characters, some more common than others.
+    draw = np.random.default_rng(3)
+    weight, chance = 1 / (np.arange(3_000) + 50), 1 / (np.arange(30_000) + 1_000)
+    characters = draw.choice(0x4E00 + np.arange(3_000), (30_000, 2), p=weight / weight.sum())
+    words = ["".join(map(chr, row)) for row in characters]
+    rows = [(i, "".join(draw.choice(words, 100, p=chance / chance.sum())) + "。", "zh") for i in range(1_000)]
+    rows += [(1_000 + i, f"The cat sat on the mat and saw {i} moons.", "en") for i in range(100)]
+    rows += [(2_000, "Съешь же ещё этих мягких французских булок", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in pipeline.keep_known_languages(spark, docs, "").collect()}
+    assert kept == set(range(1_100))

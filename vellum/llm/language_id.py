@@ -7,7 +7,9 @@ share that its language's bits let through by chance, and the language that
 contains most of the document wins.
 
 An n-gram belongs to a language when it makes up at least a set share of the
-n-grams in that language's sample, so the filter holds a bounded number.
+n-grams in that language's sample, so the filter holds a bounded number. Scripts
+that write a syllable or a word with one character have thousands of characters,
+so few of their longer n-grams recur; they are read in short ones.
 
 A text that is null, empty or without letters is undetermined, with score 0, as
 is every text when there is nothing to learn from. Equal counts go to the
@@ -34,6 +36,20 @@ SAMPLE_ROWS = 2_000
 #: An n-gram belongs to a language from this share of the language's n-grams on.
 LEAST_SHARE = 1 / 50_000
 SIZES = (3, 4)
+#: N-gram sizes of scripts whose characters stand for syllables or words.
+SHORT_SIZES = (1, 2)
+#: First and last characters of these scripts: Ethiopic, kana to Han, Yi, Vai, Hangul, Han, half-width kana, kana, Han.
+SHORT_SCRIPTS = (
+    (0x1200, 0x139F),
+    (0x3005, 0x9FFF),
+    (0xA000, 0xA4CF),
+    (0xA500, 0xA63F),
+    (0xAC00, 0xD7A3),
+    (0xF900, 0xFAFF),
+    (0xFF66, 0xFF9D),
+    (0x1B000, 0x1B16F),
+    (0x20000, 0x3FFFF),
+)
 #: Slots of the filter, as a power of two.
 SLOT_BITS = 20
 _PRIME = np.uint64(0x9E3779B97F4A7C15)
@@ -45,23 +61,42 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(k).isalpha() for k in range(0x110000)), bool, 0x110000)
 
 
+@functools.cache
+def _short() -> np.ndarray:
+    short = np.zeros(0x110000, bool)
+    for first, last in SHORT_SCRIPTS:
+        short[first : last + 1] = True
+    return short
+
+
 def ngrams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each n-gram size: a hash for each place, whether an n-gram begins
-    there, and where each text begins. What is not a letter parts words."""
+    there, and where each text begins. What is not a letter parts words, as does
+    a change between scripts of short and of long n-grams."""
     framed = [f" {text.lower()} " for text in texts]
     codes = np.frombuffer("".join(framed).encode("utf-32-le", "surrogatepass"), np.uint32)
     first = np.cumsum([0, *map(len, framed[:-1])])
-    codes = np.concatenate([np.where(_letters()[codes], codes, 0), np.zeros(max(SIZES), np.uint32)]).astype(np.uint64)
-    two_blanks = (codes[:-1] == 0) & (codes[1:] == 0)
-    for size in SIZES:
-        places = len(codes) - max(SIZES)
-        hashed, holds = np.full(places, size, np.uint64), np.ones(places, bool)
+    codes = np.concatenate([np.where(_letters()[codes], codes, 0), np.zeros(max(SIZES), np.uint32)])
+    short = _short()[codes]
+    places = len(codes) - max(SIZES)
+
+    def hashes(codes: np.ndarray, size: int) -> np.ndarray:
+        hashed = np.full(places, size, np.uint64)
         for k in range(size):
             hashed = (hashed ^ codes[k : k + places]) * _PRIME
             hashed ^= hashed >> np.uint64(29)
-            if k:
-                holds &= ~two_blanks[k - 1 : k - 1 + places]
-        yield hashed, holds, first
+        return hashed
+
+    def all_of(holds: np.ndarray, size: int) -> np.ndarray:
+        return np.logical_and.reduce([holds[k : k + places] for k in range(size)])
+
+    if short.any():
+        for size in SHORT_SIZES:
+            yield hashes(codes.astype(np.uint64), size), all_of(short, size), first
+    codes = np.where(short, 0, codes).astype(np.uint64)
+    one_letter = (codes[:-1] != 0) | (codes[1:] != 0)
+    for size in SIZES:
+        yield hashes(codes, size), all_of(one_letter, size - 1), first
 
 
 def _slots(hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
