@@ -37,3 +37,17 @@ def test_odd_vectors(spark):
     assert {tuple(r) for r in got} == {(0, 1, 6, 8), (0, 2, 5, 0), (0, 3, 7, -4), (5, 1, 0, 0), (5, 2, 6, 0), (5, 3, 7, 0)}
     assert top_matches.top_matches(table.where("false"), table.where("false"), 10).count() == 0
     assert top_matches.top_matches(table.where("vec_id = 0"), table.where("vec_id = 0"), 10).count() == 0
+
+
+def test_repeated_ids_over_several_blocks(spark, monkeypatch):
+    monkeypatch.setattr(top_matches, "BLOCK_ROWS", 37)
+    rows = [(i, [i] * 4) for i in range(1, 201)] * 2 + [(0, [1] * 4)]
+    # Ids with two vectors, each best on other slices.
+    rows += [(i, v) for i in range(300, 320) for v in ([i, i, 0, 0], [0, 0, i, i + 1])]
+    table = spark.createDataFrame(rows, "vec_id long, v array<long>").repartition(5)
+    best = {}
+    for i, v in rows[:-41] + rows[-40:]:
+        best[i] = max(best.get(i, 0), sum(v))
+    expected = sorted((-score, i) for i, score in best.items())[:30]
+    got = top_matches.top_matches(table, table.where("vec_id = 0"), 30).collect()
+    assert [tuple(r) for r in sorted(got, key=lambda r: r["rank"])] == [(0, n + 1, i, -s) for n, (s, i) in enumerate(expected)]

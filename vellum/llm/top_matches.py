@@ -16,8 +16,9 @@ either, and no pair of rows is ever shuffled.
 
 Vectors that are null or hold a null or non-finite component take no part.
 Shorter vectors count as ending in zeros. Equal scores rank by smaller id. A
-query is not compared with rows of its own id, and a repeated query id is
-answered once, for one of its rows. With fewer than k candidates, all return.
+query is not compared with rows of its own id. An id with several vectors is
+found once, by the one that scores best; as a query it is answered once, for the
+vector that sorts first. With fewer than k candidates, all return.
 """
 
 from __future__ import annotations
@@ -71,13 +72,15 @@ def _local_scores(queries: pa.Table, vectors: pa.Table, width: int) -> tuple[np.
 def _answer(queries: pa.Table, vectors: pa.Table, picks: np.ndarray, fields: dict[str, np.ndarray]) -> pa.Table:
     """A row for each picked vector column of each query row."""
     row = np.repeat(np.arange(picks.shape[0]), picks.shape[1])
-    ids = {"query_id": queries["query_id"].to_numpy()[row], "vec_id": vectors["vec_id"].to_numpy()[picks.ravel()]}
-    return pa.table(ids | fields)
+    ids = {name: vectors[name].to_numpy()[picks.ravel()] for name in ("vec_id", "version")}
+    return pa.table({"query_id": queries["query_id"].to_numpy()[row]} | ids | fields)
 
 
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` best rows of ``vectors``
     (``vec_id``, integer array ``v``) for each row of ``queries`` (the same)."""
+    # Equal rows would crowd others out of the lists.
+    vectors = vectors.select("vec_id", "v").distinct().withColumn("version", F.xxhash64("v"))
     size = vectors.agg(F.count("v"), F.max(F.size("v"))).first()
     n_queries = queries.count()
     blocks, query_blocks = -(-size[0] // BLOCK_ROWS) or 1, -(-n_queries // QUERY_BLOCK_ROWS) or 1
@@ -89,10 +92,11 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     def every(of: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(of - 1)))
 
-    dealt = vectors.select("vec_id", "v", block(blocks).alias("b")).select("*", every(query_blocks).alias("q"))
+    dealt = vectors.select("vec_id", "version", "v", block(blocks).alias("b")).select("*", every(query_blocks).alias("q"))
     asked = (
-        queries.dropDuplicates(["vec_id"])
-        .select(F.col("vec_id").alias("query_id"), F.col("v").alias("query"), block(query_blocks).alias("q"))
+        queries.groupBy("vec_id")
+        .agg(F.min("v").alias("query"))
+        .select(F.col("vec_id").alias("query_id"), "query", block(query_blocks).alias("q"))
         .select("*", every(blocks).alias("b"))
     )
 
@@ -111,13 +115,14 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     lists = (
         asked.groupBy("q", "b")
         .cogroup(dealt.groupBy("q", "b"))
-        .applyInArrow(best_local, "query_id long, vec_id long, slice long, score long, least long")
+        .applyInArrow(best_local, "query_id long, vec_id long, version long, slice long, score long, least long")
         .checkpoint()
     )
     # A vector missing from a list scores at least the list's least, so sums above the least bound totals from below.
     least = lists.groupBy("query_id", "slice").agg(F.min("least").alias("least"))
     above = lists.drop("least").join(least, ["query_id", "slice"]).withColumn("above", F.col("score") - F.col("least"))
-    totals = above.groupBy("query_id", "vec_id").agg(F.sum("above").alias("total"))
+    versions = above.groupBy("query_id", "vec_id", "version").agg(F.sum("above").alias("total"))
+    totals = versions.groupBy("query_id", "vec_id").agg(F.max("total").alias("total"))
     order = Window.partitionBy("query_id").orderBy(F.desc("total"), "vec_id")
     bound = totals.withColumn("n", F.row_number().over(order)).where(F.col("n") == k).select("query_id", "total")
     floors = least.groupBy("query_id").agg(F.map_from_entries(F.collect_list(F.struct("slice", "least"))).alias("least"))
@@ -136,9 +141,12 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         for s, local in enumerate(scores):
             enough |= local >= queries[f"cut{s}"].to_numpy()[:, None]
         total = np.where(enough & ~own, scores.sum(axis=0), _LEAST)
+        # All vectors of an id are in one block, side by side; the best speaks for the id.
+        _, first = np.unique(vectors["vec_id"].to_numpy(), return_index=True)
+        total = np.maximum.reduceat(total, first, axis=1) if len(first) else total
         picks = np.argsort(-total, axis=1, kind="stable")[:, :k]
-        found = _answer(queries, vectors, picks, {"score": np.take_along_axis(total, picks, 1).ravel()})
-        return found.filter(pa.array(found["score"].to_numpy() > _LEAST))
+        found = _answer(queries, vectors.take(first), picks, {"score": np.take_along_axis(total, picks, 1).ravel()})
+        return found.drop_columns("version").filter(pa.array(found["score"].to_numpy() > _LEAST))
 
     found = (
         asked.join(cutoffs, "query_id")
