@@ -22,9 +22,13 @@ LEAST_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without letters or in no learnt language go."""
+    """Documents without letters or in no learnt language go. With no labels to
+    learn a language from, all with letters stay."""
     ensure_checkpoint_dir(spark)
-    judged = language_id.identify_languages(docs, language_id.learn_languages(docs))
+    languages = language_id.learn_languages(docs)
+    if not languages.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    judged = language_id.identify_languages(docs, languages)
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return judged.where(known).select(*docs.columns)
 

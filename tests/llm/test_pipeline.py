@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -45,3 +46,9 @@ def test_scripts_of_many_characters_stay(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = {r["doc_id"] for r in pipeline.keep_known_languages(spark, docs, "").collect()}
     assert kept == set(range(1_100))
+
+
+def test_documents_without_labels_stay(spark, odd_docs):
+    unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = pipeline.keep_known_languages(spark, unlabelled, "").collect()
+    assert sorted(r["doc_id"] for r in kept) == [0, 1, 5, 7, 8, 9, 9]
