@@ -7,6 +7,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from vellum.llm import simhash
 
@@ -62,6 +63,15 @@ def test_odd_documents(spark, odd_docs):
     assert groups(odd_docs.where("false")) == {}
 
 
+def test_chain_through_a_document_without_id(spark, monkeypatch):
+    # Made-up fingerprints: the first and the last are linked only by the one between them.
+    prints = {"a": 0b0, "b": 0b11, "c": 0b1111}
+    hashes = F.array(F.element_at(F.create_map(*(F.lit(x) for item in prints.items() for x in item)), F.col("text")).cast("long"))
+    monkeypatch.setattr(simhash, "shingle_hashes", lambda text, words: hashes)
+    docs = spark.createDataFrame([(1, "a"), (None, "b"), (3, "c")], "doc_id long, text string")
+    assert groups(docs) == {1: (0b0, 1), None: (0b11, 1), 3: (0b1111, 1)}
+
+
 def test_odd_distance_is_refused(spark, odd_docs):
     with pytest.raises(ValueError):
         simhash.near_duplicate_groups(odd_docs, 3, 3)

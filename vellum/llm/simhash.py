@@ -11,7 +11,8 @@ never paired.
 
 Null, empty and blank texts have no shingle and fingerprint zero; they are
 linked like any other. A text of fewer words than a shingle is one shingle.
-Rows that repeat an id fall into the component of each of their texts.
+Rows that repeat an id fall into the component of each of their texts. Rows with
+a null id link others like any row, but don't name a component.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from vellum.operators.components import connected_components
 
@@ -46,14 +48,14 @@ def shingle_hashes(text: Column, words: int) -> Column:
 
 
 def majority_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For ``doc_id, hashes``, the 64 bits that more than half of a row's hashes have."""
+    """For rows with ``hashes``, in its place the 64 bits that more than half of a row's hashes have."""
     for batch in batches:
         offsets, values = batch["hashes"].offsets.to_numpy(), batch["hashes"].values.to_numpy()
         out = np.zeros(batch.num_rows, np.int64)
         for row, (a, b) in enumerate(zip(offsets[:-1], offsets[1:])):
             bits = np.unpackbits(values[a:b].view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
             out[row] = np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > b - a, bitorder="little").view(np.int64)[0]
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(out)], ["doc_id", "fingerprint"])
+        yield batch.drop_columns(["hashes"]).append_column("fingerprint", pa.array(out))
 
 
 def flip_masks(most: int) -> list[int]:
@@ -63,29 +65,35 @@ def flip_masks(most: int) -> list[int]:
 
 
 def near_fingerprints(prints: DataFrame, distance: int) -> DataFrame:
-    """``a, b``: links between rows of ``prints`` (``node, fingerprint``, each
-    fingerprint once) that connect all within ``distance`` bits."""
+    """``a, b``: links between the rows of ``prints`` (``fingerprint``, each once)
+    that connect all within ``distance`` bits."""
     if distance < 0 or distance % 2:
         raise ValueError("distance must be even, so that half of it is a number of bits")
     masks = F.array(*(F.lit(m).cast("long") for m in flip_masks(distance // 2)))
-    variants = prints.select("node", "fingerprint", F.explode(masks).alias("mask")).select(
-        "node", "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant")
+    variants = prints.select("fingerprint", F.explode(masks).alias("mask")).select(
+        "fingerprint", F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant")
     )
-    met = Window.partitionBy("variant").orderBy("node")
-    pairs = variants.select(
-        F.lag("node").over(met).alias("a"),
-        F.col("node").alias("b"),
-        F.bit_count(F.lag("fingerprint").over(met).bitwiseXOR(F.col("fingerprint"))).alias("apart"),
-    )
-    return pairs.where(F.col("apart") <= distance).select("a", "b").distinct()
+    met = Window.partitionBy("variant").orderBy("fingerprint")
+    pairs = variants.select(F.lag("fingerprint").over(met).alias("a"), F.col("fingerprint").alias("b"))
+    return pairs.where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance).distinct()
+
+
+def linked_documents(docs: DataFrame, words: int, distance: int) -> DataFrame:
+    """``docs`` (``doc_id``, ``text``) with, in place of ``text``, its
+    ``fingerprint``, ``linked``, one fingerprint that stands for all connected
+    ones, and ``component_id``, the smallest id among their rows."""
+    kept = docs.drop("text")
+    hashes = docs.select(*kept.columns, shingle_hashes(F.col("text"), words).alias("hashes"))
+    hashed = hashes.mapInArrow(majority_bits, T.StructType([*kept.schema.fields, T.StructField("fingerprint", T.LongType())])).checkpoint()
+    prints = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")).checkpoint()
+    components = connected_components(near_fingerprints(prints, distance), "a", "b").toDF("fingerprint", "linked")
+    linked = prints.join(components, "fingerprint", "left").withColumn("linked", F.coalesce("linked", "fingerprint"))
+    names = linked.groupBy("linked").agg(F.min("least_id").alias("component_id"))
+    return hashed.join(linked.drop("least_id").join(names, "linked"), "fingerprint")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int, distance: int) -> DataFrame:
     """``doc_id, fingerprint, component_id`` for every row of ``docs``
     (``doc_id``, ``text``). A component is named by its smallest id."""
-    hashes = docs.select(F.col("doc_id").cast("long"), shingle_hashes(F.col("text"), words).alias("hashes"))
-    hashed = hashes.mapInArrow(majority_bits, "doc_id long, fingerprint long").checkpoint()
-    prints = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()
-    components = connected_components(near_fingerprints(prints, distance), "a", "b")
-    named = prints.join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return hashed.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    linked = linked_documents(docs.select(F.col("doc_id").cast("long"), "text"), words, distance)
+    return linked.select("doc_id", "fingerprint", "component_id")
