@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.llm import byte_bpe, exact_dedup, language_id, simhash, source_mix
@@ -33,18 +33,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return judged.where(known).select(*docs.columns)
 
 
+def _one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """One row of ``docs`` for each ``doc_id`` and ``text_sha256`` of ``chosen``.
+    The text tells rows apart that repeat an id or have none."""
+    # A null id is left out of the key.
+    key = F.concat_ws(":", F.col("doc_id").cast("string"), "text_sha256").alias("_key")
+    digest = F.lower(F.hex(exact_dedup.text_digest(F.col("text")))).alias("text_sha256")
+    keyed = docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", digest).select("_doc", key)
+    turn = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("_doc")))
+    found = keyed.join(chosen.select(key), "_key", "left_semi").withColumn("_turn", turn)
+    return found.where("_turn = 1").select("_doc.*")
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of documents with equal texts, the one with the smallest id stays."""
     ensure_checkpoint_dir(spark)
-    dropped = exact_dedup.duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    return _one_row_each(docs, exact_dedup.duplicate_groups(docs).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of near-duplicate documents, the one with the smallest id stays."""
     ensure_checkpoint_dir(spark)
-    groups = simhash.near_duplicate_groups(docs, SHINGLE_WORDS, BITS_APART)
-    return docs.join(groups.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    digest = F.lower(F.hex(exact_dedup.text_digest(F.col("text")))).alias("text_sha256")
+    linked = simhash.linked_documents(docs.select("doc_id", digest, "text"), SHINGLE_WORDS, BITS_APART)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_sha256")).alias("first")
+    return _one_row_each(docs, linked.groupBy("linked").agg(first).select("first.*"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

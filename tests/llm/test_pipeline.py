@@ -52,3 +52,13 @@ def test_documents_without_labels_stay(spark, odd_docs):
     unlabelled = odd_docs.withColumn("lang", F.lit(None).cast("string"))
     kept = pipeline.keep_known_languages(spark, unlabelled, "").collect()
     assert sorted(r["doc_id"] for r in kept) == [0, 1, 5, 7, 8, 9, 9]
+
+
+def test_repeated_and_missing_ids(spark):
+    # Made-up texts.
+    one, other, third = ("".join(f"{word}{k} " for k in range(50)) for word in ("rain", "town", "tree"))
+    rows = [(1, one), (5, one), (5, other), (5, other), (None, third), (None, third), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    for stage in (pipeline.drop_exact_duplicates, pipeline.drop_near_duplicates):
+        kept = [tuple(r) for r in stage(spark, docs, "").collect()]
+        assert len(kept) == 3 and set(kept) == {(1, one), (5, other), (None, third)}

@@ -29,10 +29,15 @@ def normalised(text: Column) -> Column:
     return F.coalesce(F.regexp_replace(text, _UNEVEN_SPACE, " "), F.lit(""))
 
 
+def text_digest(text: Column) -> Column:
+    """Equal for equal texts only."""
+    return F.unhex(F.sha2(normalised(text), 256))
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of
     ``docs`` (``doc_id``, ``text``)."""
-    digests = docs.select("doc_id", F.unhex(F.sha2(normalised(F.col("text")), 256)).alias("digest")).checkpoint()
+    digests = docs.select("doc_id", text_digest(F.col("text")).alias("digest")).checkpoint()
     candidates = digests.stat.freqItems(["digest"], FREQUENT_SHARE).select(F.explode("digest_freqItems").alias("digest"))
     group = [F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
     # At most 1 / FREQUENT_SHARE rows, by the summary's own size.
