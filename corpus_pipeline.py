@@ -65,7 +65,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     ensure_checkpoint_dir(spark)
     sizes = docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size")).checkpoint()
     plan = source_mix.sampling_plan(sizes, MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
-    taken = source_mix.with_copies(docs, plan).where("copies > 0")
+    taken = source_mix.with_copies(docs, plan, source_mix.word_count(F.col("text"))).where("copies > 0")
     return taken.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
 
 

@@ -70,7 +70,7 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     sizes = docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size")).checkpoint()
     plan = source_mix.sampling_plan(sizes, MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
-    return source_mix.with_copies(sizes, plan).select(
+    return source_mix.with_copies(sizes, plan, F.col("size")).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source"
     )
 

@@ -4,8 +4,9 @@ Each source gets a target number of words. Dividing it by the words the source
 has gives the copies expected of each document. The whole part is allocated for
 certain; the rest is the chance of one more copy. Documents rank by the odds of
 a random number divided by the odds of their chance, and a source takes the
-lowest-ranked until its target is met. One last document, of the size that fits
-best, closes the gap. The random numbers are hashes of document ids, so a rerun
+lowest-ranked until its target is met. Where one does not fit and leaves a gap
+that matters, it is passed over, and those after it that fit are taken in turn.
+One last document, of the size that fits best, closes the gap. The random numbers are hashes of document ids, so a rerun
 draws the same sample.
 
 A hot source never meets in one task: words are first added up over fixed bins
@@ -27,6 +28,8 @@ from vellum.operators.joins import broadcast_if_small
 
 #: Bins of the rank; the larger their number, the less of a source is sorted.
 BINS = 4_096
+#: A gap up to this share of the target is left to the last document.
+SMALL_GAP = 0.0001
 
 
 def word_count(text: Column) -> Column:
@@ -71,6 +74,39 @@ def _by_source(rows: DataFrame, table: DataFrame) -> DataFrame:
     return rows.join(named, F.col("source").eqNullSafe(F.col("of")), "left").drop("of")
 
 
+def _fill(rows: DataFrame) -> DataFrame:
+    """``source, upto, gap``: the rank up to which all documents of a source fit
+    into its ``room``, and the room then left, from ``source, size, rank, bin, room``."""
+    upto = Window.partitionBy("source").orderBy("bin")
+    bins = rows.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("room").alias("room"))
+    bins = bins.withColumn("room", F.col("room") - F.sum("words").over(upto) + F.col("words")).checkpoint()
+    last = (
+        bins.where((F.col("room") >= 0) & (F.col("room") < F.col("words")))
+        .groupBy("source")
+        .agg(F.min("bin").alias("last_bin"), F.max("room").alias("room"))
+        .checkpoint()
+    )
+    inside = _by_source(rows.drop("room"), last).where(F.col("bin") == F.col("last_bin"))
+    filled = F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
+    fits = F.col("filled") <= F.col("room")
+    part = (
+        inside.withColumn("filled", filled)
+        .groupBy("source")
+        .agg(
+            F.coalesce(F.max(F.when(fits, F.col("rank"))), F.first("last_bin") / BINS).alias("upto"),
+            (F.first("room") - F.coalesce(F.max(F.when(fits, F.col("filled"))), F.lit(0))).alias("gap"),
+        )
+    )
+    left = F.min(F.col("room") - F.col("words"))
+    whole = bins.groupBy("source").agg(F.lit(1.0).alias("upto"), left.alias("gap")).where("gap >= 0")
+    return part.unionByName(whole).checkpoint()
+
+
+def _taken_later(size: Column, rank: Column, fills: Column) -> Column:
+    """Whether a document is among those taken after one that did not fit."""
+    return F.exists(fills, lambda f: (rank > f["after"]) & (rank <= f["upto"]) & (size > 0) & (size <= f["room"]))
+
+
 def sampling_plan(sizes: DataFrame, weights: Sequence[float], share: float, most: float, seed: int = 0) -> DataFrame:
     """One row for each source of ``sizes`` (``doc_id, source, size``): its
     target and what ``with_copies`` needs to tell which documents to take."""
@@ -89,47 +125,49 @@ def sampling_plan(sizes: DataFrame, weights: Sequence[float], share: float, most
     )
     ranked = ranked.withColumn("bin", F.least(F.floor(F.col("rank") * BINS), F.lit(BINS - 1)))
 
-    upto = Window.partitionBy("source").orderBy("bin")
-    bins = ranked.groupBy("source", "bin").agg(F.sum("size").alias("words"), F.first("wanted").alias("wanted"))
-    room = F.col("wanted") - F.sum("words").over(upto) + F.col("words")
-    last = (
-        bins.withColumn("room", room)
-        .where((F.col("room") >= 0) & (F.col("room") < F.col("words")))
-        .groupBy("source")
-        .agg(F.min("bin").alias("last_bin"), F.max("room").alias("room"))
-        .checkpoint()
-    )
-    inside = _by_source(ranked, last).where(F.col("bin") == F.col("last_bin"))
-    filled = F.sum("size").over(Window.partitionBy("source").orderBy("rank"))
-    fits = F.col("filled") <= F.col("room")
-    cut = (
-        inside.withColumn("filled", filled)
-        .groupBy("source")
-        .agg(
-            F.coalesce(F.max(F.when(fits, F.col("rank"))), F.first("last_bin") / BINS).alias("cut"),
-            (F.first("room") - F.coalesce(F.max(F.when(fits, F.col("filled"))), F.lit(0))).alias("gap"),
+    cut = _fill(ranked.withColumnRenamed("wanted", "room")).withColumnRenamed("upto", "cut")
+    fills = F.array().cast("array<struct<after double, upto double, room double>>")
+    cut = cut.withColumn("after", F.col("cut")).withColumn("fills", fills)
+    # Ranks don't depend on sizes, so each turn is expected to rule out a constant share of what still fits.
+    while True:
+        fits = (F.col("rank") > F.col("after")) & (F.col("size") > 0) & (F.col("size") <= F.col("gap"))
+        rest = _by_source(ranked, cut).where(fits & (F.col("gap") > SMALL_GAP * F.col("wanted")))
+        if rest.isEmpty():
+            break
+        more = _fill(rest.select("source", "size", "rank", "bin", F.col("gap").alias("room"))).withColumnRenamed("gap", "new_gap")
+        fill = F.array(F.struct("after", "upto", F.col("gap").alias("room")))
+        cut = (
+            _by_source(cut, more)
+            .select(
+                "source",
+                "cut",
+                F.coalesce("new_gap", "gap").alias("gap"),
+                F.coalesce("upto", "after").alias("after"),
+                F.when(F.col("upto").isNull(), F.col("fills")).otherwise(F.concat("fills", fill)).alias("fills"),
+            )
+            .checkpoint()
         )
-        .checkpoint()
-    )
     misfit = F.abs(F.col("size") - F.col("gap"))
+    free = (F.col("rank") > F.col("cut")) & ~_taken_later(F.col("size"), F.col("rank"), F.col("fills"))
     closing = (
         _by_source(ranked, cut)
-        .where((F.col("rank") > F.col("cut")) & (misfit < F.col("gap")))
+        .where(free & (misfit < F.col("gap")))
         .groupBy("source")
         .agg(F.min(F.struct(misfit, "rank")).getField("rank").alias("closing"))
         .checkpoint()
     )
-    return _by_source(_by_source(targets, cut.drop("gap")), closing).drop("wanted").checkpoint()
+    return _by_source(_by_source(targets, cut.drop("gap", "after")), closing).drop("wanted").checkpoint()
 
 
-def with_copies(docs: DataFrame, plan: DataFrame, seed: int = 0) -> DataFrame:
-    """``docs`` (``doc_id``, ``source``) with its source's ``source_size`` and
+def with_copies(docs: DataFrame, plan: DataFrame, size: Column, seed: int = 0) -> DataFrame:
+    """``docs`` (``doc_id``, ``source``, and ``size`` made of its columns) with its source's ``source_size`` and
     ``target``, and ``copies``, the times that the mix takes the document. They
     replace columns of these names."""
     kept = docs.drop("source_size", "target", "copies")
     mix = broadcast_if_small(plan.select(F.struct("*").alias("_mix")))
     rank = _rank(F.col("doc_id"), F.col("_mix.chance"), seed)
     taken = (rank <= F.col("_mix.cut")) | F.coalesce(rank == F.col("_mix.closing"), F.lit(False))
+    taken = taken | F.coalesce(_taken_later(size, rank, F.col("_mix.fills")), F.lit(False))
     more = F.coalesce((F.col("_mix.chance") > 0) & taken, F.lit(False))
     return kept.join(mix, F.col("source").eqNullSafe(F.col("_mix.source")), "left").select(
         *kept.columns, "_mix.source_size", "_mix.target", (F.col("_mix.whole") + more.cast("long")).alias("copies")
