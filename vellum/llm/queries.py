@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import byte_bpe, exact_dedup, language_id, main_text, simhash, source_mix, token_files, top_matches, url_filter
+from vellum.llm import byte_bpe, exact_dedup, language_id, main_text, simhash, source_audit, source_mix, token_files, top_matches, turn_repair, url_filter
 from vellum.sources.tables import read_table
 from vellum.sources.workspace import ensure_checkpoint_dir, fresh_path
 
@@ -22,6 +22,8 @@ END_ID = 2
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = (3, 1, 2), 1.5, 2.0
 SHINGLE_WORDS, BITS_APART = 3, 2
 MATCHES, VECTOR_SCALE = 10, 1024
+#: Documents of a language that a term must occur in, and terms reported for a source.
+TERM_DOCUMENTS, TYPICAL_TERMS = 30, 50
 URL_RULES = (
     ("allow", "org/"),
     ("block", "example.org/es/"),
@@ -113,3 +115,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(docs.select("doc_id", "text"), languages).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score"
     )
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation's faults, its cheapest repair and a digest of the repaired turns."""
+    ensure_checkpoint_dir(turns.sparkSession)
+    edits = turn_repair.find_edits(turns).checkpoint()
+    digests = turn_repair.conversation_digests(turn_repair.repaired_turns(turns, edits)).withColumnRenamed("conv_id", "of")
+    return edits.join(digests, F.col("conv_id").eqNullSafe(F.col("of")), "left").select(
+        "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", "audit", F.coalesce("sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256")
+    )
+
+
+def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each language's sources differ in their words, and each source's typical terms."""
+    ensure_checkpoint_dir(spark)
+    return source_audit.source_divergence(read_table(spark, data_dir, "documents"), TERM_DOCUMENTS, TYPICAL_TERMS)
