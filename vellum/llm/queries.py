@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vellum.llm import byte_bpe, exact_dedup, language_id, main_text, simhash, source_audit, source_mix, token_files, top_matches, turn_repair, url_filter
+from vellum.llm import byte_bpe, exact_dedup, language_id, main_text, quality, simhash, source_audit, source_mix, token_files, top_matches, turn_repair, url_filter
 from vellum.sources.tables import read_table
 from vellum.sources.workspace import ensure_checkpoint_dir, fresh_path
 
@@ -22,6 +22,8 @@ END_ID = 2
 MIX_WEIGHTS, MIX_SHARE, MIX_MOST = (3, 1, 2), 1.5, 2.0
 SHINGLE_WORDS, BITS_APART = 3, 2
 MATCHES, VECTOR_SCALE = 10, 1024
+#: Documents from this score on count as good.
+GOOD_SCORE = 0.7
 #: Documents of a language that a term must occur in, and terms reported for a source.
 TERM_DOCUMENTS, TYPICAL_TERMS = 30, 50
 URL_RULES = (
@@ -131,3 +133,13 @@ def diverging_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each language's sources differ in their words, and each source's typical terms."""
     ensure_checkpoint_dir(spark)
     return source_audit.source_divergence(read_table(spark, data_dir, "documents"), TERM_DOCUMENTS, TYPICAL_TERMS)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality, learnt from the labels of three quarters of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    model = quality.learn_quality(docs, docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    return quality.score_quality(docs, model).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
+    )
