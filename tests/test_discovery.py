@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcompare import duck_views
+from vellum.operators import biases
 from vellum.operators.biases import fit_biases
 from vellum.operators.components import linked_components
 from vellum.operators.minhash import near_duplicate_pairs
@@ -112,22 +113,44 @@ def test_components_of_a_long_chain_and_a_wide_star(spark):
     assert got == {k: (0, 1_001) for k in range(1_001)} | {5_000 + k: (5_000, 500) for k in range(500)}
 
 
+def _exact_biases(rows, n_items, n_users):
+    """The minimiser by a plain linear solve: item biases, user biases and mu."""
+    size = n_items + n_users
+    a, y = np.zeros((size + 1, size + 1)), np.zeros(size + 1)
+    for i, u, r in rows:
+        at = np.array([i, n_items + u, size])
+        a[np.ix_(at, at)] += 1
+        y[at] += r
+    a[np.arange(size), np.arange(size)] += 10.0
+    return np.linalg.solve(a, y)
+
+
 def test_biases_with_a_hot_and_dense_item(spark):
     # Made-up ratings: 300 users rate 6 items, and one item a third of the time.
     draw = np.random.default_rng(3)
     rows = [(int(i), u, float(draw.integers(1, 6))) for u in range(300) for i in [*range(1, 6), 0, 0]]
     mu, items, _ = fit_biases(spark.createDataFrame(rows, "i long, u long, r double"), "i", "u", "r")
-    a, y = np.zeros((307, 307)), np.zeros(307)
-    for i, u, r in rows:
-        at = np.array([i, 6 + u, 306])
-        a[np.ix_(at, at)] += 1
-        y[at] += r
-    a[np.arange(306), np.arange(306)] += 10.0
-    exact = np.linalg.solve(a, y)
+    exact = _exact_biases(rows, 6, 300)
     assert abs(mu - exact[306]) < 1e-3
     assert all(abs(row["bias"] - exact[row["i"]]) < 1e-3 for row in items.collect())
 
 
+def test_biases_of_busy_reviewers_on_busy_products_take_few_rounds(spark, monkeypatch):
+    # Made-up ratings: 150 users who rated each of 150 items, generous ones the first half, and 400 who rated two.
+    draw = np.random.default_rng(5)
+    rows = [(i, u, float(np.clip(draw.normal(2.5 + (i < 75) + (u % 3), 1), 1, 5))) for i in range(150) for u in range(150)]
+    rows += [(int(i), u, float(draw.integers(1, 6))) for u in range(150, 550) for i in draw.integers(0, 200, 2)]
+    rows += [(i, 0, 3.0) for i in range(150, 200)]
+    rounds, left = [], biases._Ratings.left
+    monkeypatch.setattr(biases._Ratings, "left", lambda *args: rounds.append(1) or left(*args))
+    mu, items, users = fit_biases(spark.createDataFrame(rows, "i long, u long, r double").repartition(4), "i", "u", "r")
+    exact = _exact_biases(rows, 200, 550)
+    assert abs(mu - exact[750]) < 1e-4
+    assert max(abs(row["bias"] - exact[row["i"]]) for row in items.collect()) < 1e-4
+    assert max(abs(row["bias"] - exact[200 + row["u"]]) for row in users.collect()) < 1e-4
+    assert len(rounds) <= 15
+
+
 def _jaccard_words(a, b):
     def sh(t):
         w = t.lower().split()

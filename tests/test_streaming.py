@@ -13,7 +13,7 @@ from vellum.plans.votes import tally_votes
 from vellum.operators.dedup import first_votes
 from vellum.streaming import reviews as RS
 from vellum.streaming import votes as VS
-from vellum.streaming.sinks import run_to_completion
+from vellum.streaming.sinks import run_to_completion, use_rocksdb_state
 
 UTC = dt.timezone.utc
 REVIEW_SCHEMA = (
@@ -86,21 +86,18 @@ def test_streaming_dedup_across_restarts(spark, tmp_path):
 
 def test_streaming_daily_counts(spark, tmp_path):
     reviews = _reviews(spark)
-    landing = str(tmp_path / "in")
-    out = RS.DailyCountOutputs(*(str(tmp_path / n) for n in ("ck1", "log1", "ck2", "log2")))
+    landing, ck, log = (str(tmp_path / n) for n in ("in", "ck", "log"))
+    use_rocksdb_state(spark)
 
     def run():
-        a = RS.read_landing(spark, landing, reviews.schema)
-        b = RS.read_landing(spark, landing, reviews.schema)
-        for q in RS.start_marketplace_daily_counts(a, b, out):
-            run_to_completion(q)
+        run_to_completion(RS.start_marketplace_daily_counts(RS.read_landing(spark, landing, reviews.schema), ck, log))
 
     _deliver(reviews, "ingested_at", landing, run, _cut(4))
     kept = reviews.where(F.datediff(F.to_date("ingested_at"), "review_date") <= 30)
     expected = kept.groupBy("marketplace", "review_date").agg(
         F.count_distinct("review_id", "ingested_at").alias("rows"), F.count_distinct("review_id").alias("reviews")
     )
-    assert _rows(RS.read_marketplace_daily_counts(spark, out)) == _rows(expected)
+    assert _rows(RS.read_marketplace_daily_counts(spark, log)) == _rows(expected)
 
 
 def _votes(spark):
@@ -124,6 +121,7 @@ def test_vote_tallies_and_hourly(spark, tmp_path):
     votes = _votes(spark)
     landing = str(tmp_path / "in")
     ck1, log1, ck2, log2 = (str(tmp_path / n) for n in ("ck1", "log1", "ck2", "log2"))
+    use_rocksdb_state(spark)
 
     def run():
         run_to_completion(VS.start_vote_tallies(RS.read_landing(spark, landing, votes.schema), ck1, log1))
@@ -172,6 +170,7 @@ def test_hourly_window_state_is_discarded(spark, tmp_path):
     rows = [(i, f"R{i % 3}", 7, True, t0 + dt.timedelta(hours=i), t0 + dt.timedelta(hours=i, minutes=1)) for i in range(240)]
     votes = spark.createDataFrame(rows, "vote_id bigint, review_id string, voter_id bigint, helpful boolean, voted_at timestamp, received_at timestamp")
     landing, ck, log = str(tmp_path / "in"), str(tmp_path / "ck"), str(tmp_path / "log")
+    use_rocksdb_state(spark)
     last = {}
 
     def run():
@@ -183,8 +182,8 @@ def test_hourly_window_state_is_discarded(spark, tmp_path):
     cuts = [int((t0 + dt.timedelta(days=d)).timestamp() * 1_000_000) for d in (2, 4, 6, 8)]
     _deliver(votes, "received_at", landing, run, cuts)
     assert VS.read_hourly_votes(spark, log).count() == 240
-    window_rows = max(op["numRowsTotal"] for op in last["state"])
-    assert window_rows < 240
+    # Of ten days, only votes of the last days can come again.
+    assert max(op["numRowsTotal"] for op in last["state"]) < 240
 
 
 def test_compacted_changelog_reads_the_same(spark, tmp_path):
@@ -217,23 +216,23 @@ def test_rows_dated_ahead_lose_nothing(spark, tmp_path):
     reviews = [("R0", "US", (t0 + 365 * day).date(), t0), ("R0", "US", (t0 + 365 * day).date(), t0 + 20 * day)]
     reviews += [(f"R{k}", "US", (t0 + k * day).date(), t0 + k * day) for k in range(1, 30)]
     table = spark.createDataFrame(reviews, "review_id string, marketplace string, review_date date, ingested_at timestamp")
-    out = RS.DailyCountOutputs(*(str(tmp_path / n) for n in ("c1", "rows", "c2", "ids")))
-    landing = str(tmp_path / "reviews")
+    landing, ck, log = (str(tmp_path / n) for n in ("reviews", "review-state", "days"))
+    use_rocksdb_state(spark)
     cuts = [int((t0 + k * day).timestamp() * 1_000_000) + 1 for k in (0, 8, 16)]
 
     def count_days():
-        for q in RS.start_marketplace_daily_counts(*(RS.read_landing(spark, landing, table.schema) for _ in range(2)), out):
-            run_to_completion(q)
+        run_to_completion(RS.start_marketplace_daily_counts(RS.read_landing(spark, landing, table.schema), ck, log))
 
     _deliver(table, "ingested_at", landing, count_days, cuts)
-    days = {r["review_date"]: (r["rows"], r["reviews"]) for r in RS.read_marketplace_daily_counts(spark, out).collect()}
+    days = {r["review_date"]: (r["rows"], r["reviews"]) for r in RS.read_marketplace_daily_counts(spark, log).collect()}
     assert days == {reviews[0][2]: (2, 1)} | {r[2]: (1, 1) for r in reviews[2:]}
 
-    votes = [(0, "R0", 1, True, t0 + 365 * day, t0), *((k, "R0", 1, False, t0 + k * day, t0 + k * day) for k in range(1, 30))]
+    votes = [(0, "R0", 1, True, t0 + 365 * day, t0), (0, "R0", 1, True, t0 + 365 * day, t0 + 20 * day), *((k, "R0", 1, False, t0 + k * day, t0 + k * day) for k in range(1, 30))]
     voted = spark.createDataFrame(votes, "vote_id bigint, review_id string, voter_id bigint, helpful boolean, voted_at timestamp, received_at timestamp")
     landing, ck, log = (str(tmp_path / n) for n in ("votes", "ck", "log"))
     _deliver(voted, "received_at", landing, lambda: run_to_completion(VS.start_hourly_votes(RS.read_landing(spark, landing, voted.schema), ck, log)), cuts)
-    assert VS.read_hourly_votes(spark, log).count() == 30
+    hours = VS.read_hourly_votes(spark, log).collect()
+    assert len(hours) == 30 and all(r["votes"] == 1 for r in hours)
 
 
 def test_dedup_passes_a_first_copy_however_late(spark, tmp_path):

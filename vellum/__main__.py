@@ -74,12 +74,13 @@ def _run_stream(spark: SparkSession, args) -> None:
     elif args.name == "review-dedup":
         queries = [review_streams.start_review_dedup(source(), ck, out, **trigger)]
     elif args.name == "daily-counts":
-        outputs = review_streams.DailyCountOutputs(f"{ck}/rows", f"{out}/rows", f"{ck}/reviews", f"{out}/reviews")
-        queries = review_streams.start_marketplace_daily_counts(source(), source(), outputs, **trigger)
+        use_rocksdb_state(spark)
+        queries = [review_streams.start_marketplace_daily_counts(source(), ck, out, **trigger)]
     elif args.name == "vote-tallies":
         use_rocksdb_state(spark)
         queries = [vote_streams.start_vote_tallies(source(), ck, out, **trigger)]
     elif args.name == "hourly-votes":
+        use_rocksdb_state(spark)
         queries = [vote_streams.start_hourly_votes(source(), ck, out, **trigger)]
     else:
         from vellum.sources.landed import reference_targets

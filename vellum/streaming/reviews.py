@@ -9,8 +9,6 @@ offsets, and the sinks are idempotent per micro-batch.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +16,8 @@ from pyspark.sql.types import StructType
 
 from vellum.functions.time import utc_date
 from vellum.functions.validation import checked_int, guarded_ratio, rating_value, valid_review
-from vellum.streaming.sinks import current_rows, start_stream
+from vellum.streaming.first_seen import first_seen
+from vellum.streaming.sinks import current_rows, read_totals, start_stream
 
 # A delivered row is late for the daily counts when it arrives more than this
 # many days after the day it was written.
@@ -84,53 +83,29 @@ def start_review_dedup(reviews: DataFrame, checkpoint: str, output: str, **trigg
     return start_stream(deduplicated_reviews(reviews), checkpoint, "append", path=output, **trigger)
 
 
-def _daily_counts(reviews: DataFrame, once: list[str], name: str) -> DataFrame:
-    """Rows with new ``once`` per marketplace, day of writing and day of delivery.
+def daily_arrivals(reviews: DataFrame) -> DataFrame:
+    """Rows that count for their marketplace and day of writing: ``rows`` is true
+    for the first copy of a delivered row, ``reviews`` for a review's first row.
 
-    The watermark follows the delivery time, so a review dated ahead does not
-    make the stream drop the reviews after it. A delivery day's counts are
-    closed once the stream is ``DELIVERY_DISORDER`` past it. The keys seen are
-    kept, so a copy counts once whenever it comes.
+    Only rows delivered within ``DAILY_COUNT_LATENESS_DAYS`` of their day count, so
+    what is known of a day goes once the stream has passed that. Time is the
+    delivery time: a review dated ahead does not make the stream drop later ones.
     """
-    late = F.datediff(utc_date("ingested_at"), F.col("review_date")) > DAILY_COUNT_LATENESS_DAYS
-    kept = reviews.where(F.col("review_date").isNotNull() & ~late).withWatermark("ingested_at", DELIVERY_DISORDER)
-    by_day = kept.dropDuplicates(once).groupBy("marketplace", "review_date", F.window("ingested_at", "1 day"))
-    return by_day.agg(F.count(F.lit(1)).alias(name)).select("marketplace", "review_date", F.col("window.start").alias("delivered"), name)
-
-
-def daily_row_counts(reviews: DataFrame) -> DataFrame:
-    """Distinct kept (review_id, ingested_at) rows."""
-    micros = reviews.withColumn("_delivery", F.unix_micros("ingested_at"))
-    return _daily_counts(micros, ["review_id", "_delivery", "review_date"], "rows")
-
-
-def daily_review_counts(reviews: DataFrame) -> DataFrame:
-    """Distinct reviews."""
-    return _daily_counts(reviews, ["marketplace", "review_date", "review_id"], "reviews")
-
-
-@dataclass
-class DailyCountOutputs:
-    """Checkpoint and changelog folders of the two daily-count queries."""
-    rows_checkpoint: str
-    rows_changelog: str
-    reviews_checkpoint: str
-    reviews_changelog: str
+    day = F.col("review_date")
+    kept = reviews.where(day.isNotNull() & (F.datediff(utc_date("ingested_at"), day) <= DAILY_COUNT_LATENESS_DAYS))
+    # In the column's own calendar, so that the session's time zone plays no part.
+    midnight = F.timestamp_seconds(F.unix_date(F.date_add(day, DAILY_COUNT_LATENESS_DAYS)) * F.lit(24 * 3600))
+    review = F.concat_ws("|", "marketplace", "review_id")
+    ids = {"rows": F.concat_ws("|", F.unix_micros("ingested_at").cast("string"), review), "reviews": review}
+    return first_seen(kept, ids, F.col("review_id"), midnight, "ingested_at", DELIVERY_DISORDER, ["marketplace", "review_date"])
 
 
-def start_marketplace_daily_counts(reviews_rows: DataFrame, reviews_ids: DataFrame, out: DailyCountOutputs, **trigger) -> list[StreamingQuery]:
-    """Two queries over the same landing folder: row counts and distinct
-    review counts per (marketplace, day)."""
-    return [
-        start_stream(daily_row_counts(reviews_rows), out.rows_checkpoint, "update", changelog=out.rows_changelog, **trigger),
-        start_stream(daily_review_counts(reviews_ids), out.reviews_checkpoint, "update", changelog=out.reviews_changelog, **trigger),
-    ]
+def start_marketplace_daily_counts(reviews: DataFrame, checkpoint: str, changelog: str, **trigger) -> StreamingQuery:
+    """Start the daily counts of rows and reviews per marketplace. Needs the RocksDB
+    state store (``vellum.streaming.sinks.use_rocksdb_state``)."""
+    return start_stream(daily_arrivals(reviews), checkpoint, "append", changelog=changelog, total_by=["marketplace", "review_date"], **trigger)
 
 
-def read_marketplace_daily_counts(spark: SparkSession, out: DailyCountOutputs) -> DataFrame:
-    """Current daily counts over all delivery days: distinct rows and distinct
-    reviews per marketplace and day."""
-    keys = ["marketplace", "review_date"]
-    rows = current_rows(spark, out.rows_changelog, [*keys, "delivered"]).groupBy(*keys).agg(F.sum("rows").alias("rows"))
-    ids = current_rows(spark, out.reviews_changelog, [*keys, "delivered"]).groupBy(*keys).agg(F.sum("reviews").alias("reviews"))
-    return rows.join(ids, keys, "full").select("marketplace", "review_date", "rows", "reviews")
+def read_marketplace_daily_counts(spark: SparkSession, changelog: str) -> DataFrame:
+    """Current distinct rows and distinct reviews per marketplace and day."""
+    return read_totals(spark, changelog, ["marketplace", "review_date"])

@@ -32,13 +32,26 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
 
 
+def totals(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The sums of all columns but ``keys``, by ``keys``."""
+    return rows.groupBy(*keys).agg(*(F.sum(F.col(c).cast("long")).alias(c) for c in rows.columns if c not in keys))
+
+
+def read_totals(spark: SparkSession, changelog: str, keys: Sequence[str]) -> DataFrame:
+    """The sums over all micro-batches of a changelog written with ``total_by``."""
+    return totals(spark.read.parquet(changelog).drop(BATCH_COLUMN), keys)
+
+
 class ChangelogSink:
-    """``foreachBatch`` target writing each micro-batch to its own folder."""
+    """``foreachBatch`` target writing each micro-batch to its own folder. With
+    ``total_by``, a micro-batch is written as sums of its other columns by these."""
 
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
+    def __init__(self, path: str, total_by: Sequence[str] = ()):
+        self.path, self.total_by = path.rstrip("/"), list(total_by)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if self.total_by:
+            batch = totals(batch, self.total_by)
         batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COLUMN}={batch_id}")
 
 
@@ -48,6 +61,7 @@ def start_stream(
     output_mode: str,
     changelog: str | None = None,
     path: str | None = None,
+    total_by: Sequence[str] = (),
     available_now: bool = True,
     processing_time: str | None = None,
     query_name: str | None = None,
@@ -63,7 +77,7 @@ def start_stream(
     if query_name:
         writer = writer.queryName(query_name)
     if changelog:
-        writer = writer.foreachBatch(ChangelogSink(changelog))
+        writer = writer.foreachBatch(ChangelogSink(changelog, total_by))
     elif path:
         writer = writer.format("parquet").option("path", path)
     else:

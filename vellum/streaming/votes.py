@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vellum.functions.time import utc_hour_start
-from vellum.streaming.sinks import current_rows, start_stream
+from vellum.streaming.first_seen import first_seen
+from vellum.streaming.sinks import current_rows, read_totals, start_stream
 
 LATE_VOTE_SECONDS = 3 * 24 * 3600
 
@@ -83,33 +84,29 @@ def read_vote_tallies(spark: SparkSession, changelog: str) -> DataFrame:
     )
 
 
-def hourly_vote_updates(votes: DataFrame) -> DataFrame:
-    """Votes per review, UTC hour of voting and day of delivery, without votes
-    received more than three days after they were cast (update mode).
+def hourly_arrivals(votes: DataFrame) -> DataFrame:
+    """The first arrival of each vote received within three days of being cast,
+    with the UTC hour it was cast in.
 
-    The watermark follows the delivery time, so a vote dated ahead does not make
-    the stream drop the votes after it. A delivery day's counts are closed once
-    the stream is three days past it, and ``read_hourly_votes`` adds up the days.
-    A vote counts by its first arrival; its copies are known for three days,
-    as long as a copy of a vote cast in the past can be on time.
+    No later copy can count once three days have passed since a vote was cast, so it
+    is forgotten then. A vote dated ahead is remembered until that time comes.
     """
     lag = F.unix_micros(F.col("received_at")) - F.unix_micros(F.col("voted_at"))
-    on_time = earliest_copies(votes.where(lag <= F.lit(LATE_VOTE_SECONDS * 1_000_000)))
-    deduped = on_time.withWatermark("received_at", "3 days").dropDuplicatesWithinWatermark(["vote_id"])
-    counted = deduped.groupBy("review_id", utc_hour_start("voted_at").alias("window_start"), F.window("received_at", "1 day")).agg(
-        F.count(F.lit(1)).alias("votes"), F.count(F.when(F.col("helpful"), 1)).alias("helpful")
+    on_time = votes.where(lag <= F.lit(LATE_VOTE_SECONDS * 1_000_000)).select(
+        "*", utc_hour_start("voted_at").alias("window_start"), F.coalesce("helpful", F.lit(False)).cast("int").alias("helped")
     )
-    return counted.select("review_id", "window_start", F.col("window.start").alias("delivered"), "votes", "helpful")
+    ids, last = {"votes": F.col("vote_id").cast("string")}, F.col("voted_at") + F.make_dt_interval(secs=F.lit(LATE_VOTE_SECONDS))
+    return first_seen(on_time, ids, F.col("vote_id"), last, "received_at", "3 days", ["review_id", "window_start", "helped"])
 
 
 def start_hourly_votes(votes: DataFrame, checkpoint: str, changelog: str, **trigger) -> StreamingQuery:
-    """Start the hourly vote counts per review."""
-    return start_stream(hourly_vote_updates(votes), checkpoint, "update", changelog=changelog, **trigger)
+    """Start the hourly vote counts per review. Needs the RocksDB state store
+    (``vellum.streaming.sinks.use_rocksdb_state``)."""
+    return start_stream(hourly_arrivals(votes), checkpoint, "append", changelog=changelog, total_by=["review_id", "window_start"], **trigger)
 
 
 def read_hourly_votes(spark: SparkSession, changelog: str) -> DataFrame:
-    """Current hourly counts of each review over all delivery days."""
-    by_day = current_rows(spark, changelog, ["review_id", "window_start", "delivered"])
-    return by_day.groupBy("review_id", "window_start").agg(F.sum("votes").alias("votes"), F.sum("helpful").alias("helpful")).select(
-        "review_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "votes", "helpful"
+    """Current hourly counts of each review."""
+    return read_totals(spark, changelog, ["review_id", "window_start"]).select(
+        "review_id", "window_start", (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).alias("window_end"), "votes", F.col("helped").alias("helpful")
     )
