@@ -34,14 +34,22 @@ def text_digest(text: Column) -> Column:
     return F.unhex(F.sha2(normalised(text), 256))
 
 
+def frequent_digests(digests: DataFrame) -> DataFrame:
+    """``digest, keep_id, group_size`` of each digest with more than
+    ``FREQUENT_SHARE`` of the rows, and perhaps of some rarer ones. At most
+    1 / ``FREQUENT_SHARE`` rows, by the summary's own size."""
+    # As text, since the summary tells binary values apart that are equal.
+    named = digests.select(F.hex("digest").alias("name"))
+    candidates = named.stat.freqItems(["name"], FREQUENT_SHARE).select(F.explode("name_freqItems").alias("name"))
+    found = digests.join(F.broadcast(candidates.select(F.unhex("name").alias("digest"))), "digest", "left_semi")
+    return found.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
+
+
 def duplicate_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, keep_id, group_size, kept, text_sha256`` for every row of
     ``docs`` (``doc_id``, ``text``)."""
     digests = docs.select("doc_id", text_digest(F.col("text")).alias("digest")).checkpoint()
-    candidates = digests.stat.freqItems(["digest"], FREQUENT_SHARE).select(F.explode("digest_freqItems").alias("digest"))
-    group = [F.min("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
-    # At most 1 / FREQUENT_SHARE rows, by the summary's own size.
-    winners = digests.join(F.broadcast(candidates), "digest", "left_semi").groupBy("digest").agg(*group).checkpoint()
+    winners = frequent_digests(digests).checkpoint()
     frequent = digests.join(F.broadcast(winners), "digest")
     same = Window.partitionBy("digest")
     others = digests.join(F.broadcast(winners), "digest", "left_anti").select(
