@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vellum.llm import byte_bpe, exact_dedup, language_id, simhash, source_mix
@@ -21,6 +21,13 @@ from vellum.sources.workspace import ensure_checkpoint_dir, fresh_path
 LEAST_LANGUAGE_SCORE = 0.2
 
 
+def _aside(docs: DataFrame, *read: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with all columns but ``read`` renamed, so that an operator's own
+    columns don't replace them, and the columns that name them as before."""
+    names = {c: c if c in read else f"_own_{k}" for k, c in enumerate(docs.columns)}
+    return docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items())), [F.col(n).alias(c) for c, n in names.items()]
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without letters or in no learnt language go. With no labels to
     learn a language from, all with letters stay."""
@@ -28,9 +35,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     languages = language_id.learn_languages(docs)
     if not languages.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
+    docs, own = _aside(docs, "text")
     judged = language_id.identify_languages(docs, languages)
     known = (F.col("lang_pred") != language_id.UNDETERMINED) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return judged.where(known).select(*docs.columns)
+    return judged.where(known).select(*own)
 
 
 def _one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -40,7 +48,9 @@ def _one_row_each(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     key = F.concat_ws(":", F.col("doc_id").cast("string"), "text_sha256").alias("_key")
     digest = F.lower(F.hex(exact_dedup.text_digest(F.col("text")))).alias("text_sha256")
     keyed = docs.select(F.struct(*docs.columns).alias("_doc"), "doc_id", digest).select("_doc", key)
-    turn = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64("_doc")))
+    # Spark hashes no maps.
+    values = [F.to_json(F.struct(F.col(f"_doc.`{c}`").alias("c"))) if "map<" in kind else F.col(f"_doc.`{c}`") for c, kind in docs.dtypes]
+    turn = F.row_number().over(Window.partitionBy("_key").orderBy(F.xxhash64(*values)))
     found = keyed.join(chosen.select(key), "_key", "left_semi").withColumn("_turn", turn)
     return found.where("_turn = 1").select("_doc.*")
 
@@ -61,16 +71,18 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Sources meet their target weights; a document taken twice is there twice."""
+    """Sources meet their target weights; a document taken twice is there twice.
+    Documents without words have size 0, so the mix needs none of them."""
     ensure_checkpoint_dir(spark)
     sizes = docs.select("doc_id", "source", source_mix.word_count(F.col("text")).alias("size")).checkpoint()
     plan = source_mix.sampling_plan(sizes, MIX_WEIGHTS, MIX_SHARE, MIX_MOST)
+    docs, own = _aside(docs, "doc_id", "source", "text")
     taken = source_mix.with_copies(docs, plan, source_mix.word_count(F.col("text"))).where("copies > 0")
-    return taken.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*docs.columns)
+    return taken.withColumn("copies", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select(*own)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of each document."""
+    """Token ids of each document; none for a null or empty text. Repeated rows come out alike."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
     return docs.select("doc_id", "source", "lang", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
 
