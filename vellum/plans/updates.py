@@ -14,6 +14,9 @@ another shuffle, and no review has more than a few versions.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +24,8 @@ from vellum.functions.text import fold_code
 from vellum.operators.dedup import latest_snapshots
 from vellum.plans.reviews import summarize_products
 from vellum.sources.parquet import scan_parquet, sink_parquet
-from vellum.sources.tables import read_table, table_path
+from vellum.sources.partitioned import BucketedTable
+from vellum.sources.tables import read_table
 from vellum.sources.workspace import fresh_path
 
 REVIEW_COLUMNS = (
@@ -44,6 +48,8 @@ REVIEW_COLUMNS = (
 )
 CHANGED_FIELDS = ("star_rating", "helpful_votes", "total_votes", "review_body")
 CHANGE_OPS = ("U", "D")
+#: Buckets of the table of current reviews.
+TABLE_BUCKETS = 16
 
 
 def distinct_changes(updates: DataFrame) -> DataFrame:
@@ -79,18 +85,10 @@ def ignored_changes(updates: DataFrame, reviews: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(reviews: DataFrame, updates: DataFrame) -> DataFrame:
-    """The reviews after the change feed: one row per surviving review, with
-    ``updated_at`` of the deciding change (null when the snapshot decides).
-
-    Applying the same feed to the result again gives the same rows: the
-    snapshot keeps its ``ingested_at``, so the same change still decides.
-    """
-    base = latest_snapshots(reviews.select(*REVIEW_COLUMNS))
-    # Changes to reviews the table lacks find no snapshot in the left join
-    # below, so they need no separate filter here.
+def last_changes(updates: DataFrame) -> DataFrame:
+    """``review_id`` and ``last``, its latest U or D change: time, id, op and new values."""
     changes = distinct_changes(updates).where(F.col("op_code").isin(*CHANGE_OPS))
-    last = changes.groupBy("review_id").agg(
+    return changes.groupBy("review_id").agg(
         F.max(
             F.struct(
                 F.col("updated_at").alias("t"),
@@ -100,7 +98,19 @@ def merge_changes(reviews: DataFrame, updates: DataFrame) -> DataFrame:
             )
         ).alias("last")
     )
-    merged = base.join(last, "review_id", "left")
+
+
+def merge_changes(reviews: DataFrame, updates: DataFrame) -> DataFrame:
+    """The reviews after the change feed: one row per surviving review, with
+    ``updated_at`` of the deciding change (null when the snapshot decides).
+
+    Applying the same feed to the result again gives the same rows: the
+    snapshot keeps its ``ingested_at``, so the same change still decides.
+    """
+    base = latest_snapshots(reviews.select(*REVIEW_COLUMNS))
+    # Changes to reviews the table lacks find no snapshot in the left join
+    # below, so they need no separate filter here.
+    merged = base.join(last_changes(updates), "review_id", "left")
     change_decides = F.col("last").isNotNull() & (F.col("last.t") >= F.col("ingested_at"))
     kept = merged.where(~(change_decides & (F.col("last.op") == "D")))
     out = []
@@ -163,6 +173,35 @@ def change_history(reviews: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def review_table(spark: SparkSession, path: str, reviews: DataFrame, buckets: int) -> BucketedTable:
+    """The table that keeps ``reviews`` current, each review once, at ``path``."""
+    return BucketedTable(spark, path, reviews.select(*REVIEW_COLUMNS, F.lit(None).cast("timestamp").alias("updated_at")).schema, "review_id", buckets)
+
+
+def update_in_place(table: BucketedTable, updates: DataFrame) -> list[int]:
+    """Apply a change feed to a table of current reviews and return the buckets
+    that had to be rewritten.
+
+    A change counts when it is not older than the review's row. Only buckets in
+    which a row really changes or goes are written, so a small feed costs little and
+    the same feed again costs nothing but reading. A review once deleted stays
+    deleted: later changes to it are ignored like those to unknown reviews.
+    """
+    last = table.with_bucket(last_changes(updates))
+    # At most one row for each bucket.
+    asked = [r["bucket"] for r in last.select("bucket").distinct().collect()]
+    merged = table.with_bucket(table.read(asked)).join(last.drop("bucket"), "review_id", "left")
+    decides = F.coalesce(F.col("last.t") >= F.greatest("ingested_at", "updated_at"), F.lit(False))
+    new = {c: F.col(f"last.{c}") for c in CHANGED_FIELDS} | {"updated_at": F.col("last.t")}
+    same = [F.col(c).eqNullSafe(value) for c, value in new.items()]
+    changes = decides & ((F.col("last.op") == "D") | ~reduce(and_, same))
+    touched = [r["bucket"] for r in merged.where(changes).select("bucket").distinct().collect()]
+    kept = merged.where(F.col("bucket").isin(touched) & ~(decides & (F.col("last.op") == "D")))
+    kept = kept.withColumns({c: F.when(decides, value).otherwise(F.col(c)) for c, value in new.items()})
+    table.replace(kept, touched)
+    return touched
+
+
 def apply_review_updates_job(spark: SparkSession, reviews_path: str, updates_path: str, output_path: str, rejects_path: str | None = None, mode: str = "errorifexists") -> None:
     """Write the merged reviews table (and, if asked, the ignored changes)."""
     reviews = scan_parquet(spark, reviews_path)
@@ -176,11 +215,14 @@ def apply_review_updates_job(spark: SparkSession, reviews_path: str, updates_pat
 
 
 def apply_review_updates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the change feed into a fresh reviews table and return it."""
-    output = fresh_path(spark, "merged_reviews")
-    rejects = fresh_path(spark, "ignored_changes")
-    apply_review_updates_job(spark, table_path(data_dir, "reviews"), table_path(data_dir, "review_updates"), output, rejects)
-    return scan_parquet(spark, output)
+    """Load the reviews into a table, apply the change feed to it in place, report
+    the ignored changes, and return the table's rows."""
+    reviews, updates = read_table(spark, data_dir, "reviews"), read_table(spark, data_dir, "review_updates")
+    table = review_table(spark, fresh_path(spark, "current_reviews"), reviews, TABLE_BUCKETS)
+    table.replace(latest_snapshots(reviews.select(*REVIEW_COLUMNS)).withColumn("updated_at", F.lit(None).cast("timestamp")))
+    update_in_place(table, updates)
+    sink_parquet(ignored_changes(updates, reviews), fresh_path(spark, "ignored_changes"))
+    return table.read()
 
 
 def review_change_history(spark: SparkSession, data_dir: str) -> DataFrame:

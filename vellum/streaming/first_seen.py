@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-#: Groups that the ids of one deadline day are spread over.
-PARTS = 64
+#: Groups that the ids of one deadline day are spread over, unless told otherwise.
+PARTS = 16
 _DAY_MILLIS = 24 * 3600 * 1000
 
 
@@ -61,17 +61,19 @@ class _FirstSeen(StatefulProcessor):
 
 
 def first_seen(
-    rows: DataFrame, ids: Mapping[str, Column], spread: Column, deadline: Column, arrival: str, disorder: str, keep: Sequence[str]
+    rows: DataFrame, ids: Mapping[str, Column], spread: Column, deadline: Column, arrival: str, disorder: str, keep: Sequence[str], parts: int = PARTS
 ) -> DataFrame:
     """The columns ``keep`` of the stream's rows, with a flag for each of ``ids``
     that is true on the first arrival of its value. Rows without a new id are left out.
 
     No copy may count after ``deadline``. Rows that share an id must share ``spread``
     and the deadline. ``arrival`` names the time of arrival, and ``disorder`` is how
-    far out of its order rows may come."""
+    far out of its order rows may come. Each day's ids are spread over ``parts``
+    groups: as many as tasks should share a busy day, and the same number for as
+    long as a checkpoint is used."""
     closes = ((F.floor(F.unix_millis(deadline) / _DAY_MILLIS) + 1) * _DAY_MILLIS).cast("long")
     marked = rows.withWatermark(arrival, disorder).select(
-        closes.alias("_closes"), F.pmod(F.xxhash64(spread), F.lit(PARTS)).cast("int").alias("_part"), arrival, *keep, *(c.alias(name) for name, c in ids.items())
+        closes.alias("_closes"), F.pmod(F.xxhash64(spread), F.lit(parts)).cast("int").alias("_part"), arrival, *keep, *(c.alias(name) for name, c in ids.items())
     )
     fields = [marked.schema[name] for name in keep] + [StructField(name, BooleanType()) for name in ids]
     return marked.groupBy("_closes", "_part").transformWithStateInPandas(

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from vellum.functions.time import utc_date
 from vellum.functions.validation import checked_int, guarded_ratio, rating_value, valid_review
-from vellum.streaming.first_seen import first_seen
+from vellum.streaming.first_seen import PARTS, first_seen
 from vellum.streaming.sinks import current_rows, read_totals, start_stream
 
 # A delivered row is late for the daily counts when it arrives more than this
@@ -83,7 +83,7 @@ def start_review_dedup(reviews: DataFrame, checkpoint: str, output: str, **trigg
     return start_stream(deduplicated_reviews(reviews), checkpoint, "append", path=output, **trigger)
 
 
-def daily_arrivals(reviews: DataFrame) -> DataFrame:
+def daily_arrivals(reviews: DataFrame, parts: int = PARTS) -> DataFrame:
     """Rows that count for their marketplace and day of writing: ``rows`` is true
     for the first copy of a delivered row, ``reviews`` for a review's first row.
 
@@ -97,13 +97,13 @@ def daily_arrivals(reviews: DataFrame) -> DataFrame:
     midnight = F.timestamp_seconds(F.unix_date(F.date_add(day, DAILY_COUNT_LATENESS_DAYS)) * F.lit(24 * 3600))
     review = F.concat_ws("|", "marketplace", "review_id")
     ids = {"rows": F.concat_ws("|", F.unix_micros("ingested_at").cast("string"), review), "reviews": review}
-    return first_seen(kept, ids, F.col("review_id"), midnight, "ingested_at", DELIVERY_DISORDER, ["marketplace", "review_date"])
+    return first_seen(kept, ids, F.col("review_id"), midnight, "ingested_at", DELIVERY_DISORDER, ["marketplace", "review_date"], parts)
 
 
-def start_marketplace_daily_counts(reviews: DataFrame, checkpoint: str, changelog: str, **trigger) -> StreamingQuery:
+def start_marketplace_daily_counts(reviews: DataFrame, checkpoint: str, changelog: str, parts: int = PARTS, **trigger) -> StreamingQuery:
     """Start the daily counts of rows and reviews per marketplace. Needs the RocksDB
     state store (``vellum.streaming.sinks.use_rocksdb_state``)."""
-    return start_stream(daily_arrivals(reviews), checkpoint, "append", changelog=changelog, total_by=["marketplace", "review_date"], **trigger)
+    return start_stream(daily_arrivals(reviews, parts), checkpoint, "append", changelog=changelog, total_by=["marketplace", "review_date"], **trigger)
 
 
 def read_marketplace_daily_counts(spark: SparkSession, changelog: str) -> DataFrame:

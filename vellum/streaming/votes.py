@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vellum.functions.time import utc_hour_start
-from vellum.streaming.first_seen import first_seen
+from vellum.streaming.first_seen import PARTS, first_seen
 from vellum.streaming.sinks import current_rows, read_totals, start_stream
 
 LATE_VOTE_SECONDS = 3 * 24 * 3600
@@ -84,7 +84,7 @@ def read_vote_tallies(spark: SparkSession, changelog: str) -> DataFrame:
     )
 
 
-def hourly_arrivals(votes: DataFrame) -> DataFrame:
+def hourly_arrivals(votes: DataFrame, parts: int = PARTS) -> DataFrame:
     """The first arrival of each vote received within three days of being cast,
     with the UTC hour it was cast in.
 
@@ -96,13 +96,13 @@ def hourly_arrivals(votes: DataFrame) -> DataFrame:
         "*", utc_hour_start("voted_at").alias("window_start"), F.coalesce("helpful", F.lit(False)).cast("int").alias("helped")
     )
     ids, last = {"votes": F.col("vote_id").cast("string")}, F.col("voted_at") + F.make_dt_interval(secs=F.lit(LATE_VOTE_SECONDS))
-    return first_seen(on_time, ids, F.col("vote_id"), last, "received_at", "3 days", ["review_id", "window_start", "helped"])
+    return first_seen(on_time, ids, F.col("vote_id"), last, "received_at", "3 days", ["review_id", "window_start", "helped"], parts)
 
 
-def start_hourly_votes(votes: DataFrame, checkpoint: str, changelog: str, **trigger) -> StreamingQuery:
+def start_hourly_votes(votes: DataFrame, checkpoint: str, changelog: str, parts: int = PARTS, **trigger) -> StreamingQuery:
     """Start the hourly vote counts per review. Needs the RocksDB state store
     (``vellum.streaming.sinks.use_rocksdb_state``)."""
-    return start_stream(hourly_arrivals(votes), checkpoint, "append", changelog=changelog, total_by=["review_id", "window_start"], **trigger)
+    return start_stream(hourly_arrivals(votes, parts), checkpoint, "append", changelog=changelog, total_by=["review_id", "window_start"], **trigger)
 
 
 def read_hourly_votes(spark: SparkSession, changelog: str) -> DataFrame:
