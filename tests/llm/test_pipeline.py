@@ -62,3 +62,16 @@ def test_repeated_and_missing_ids(spark):
     for stage in (pipeline.drop_exact_duplicates, pipeline.drop_near_duplicates):
         kept = [tuple(r) for r in stage(spark, docs, "").collect()]
         assert len(kept) == 3 and set(kept) == {(1, one), (5, other), (None, third)}
+
+
+def test_documents_keep_their_own_columns(spark, sf0001):
+    names = ["score", "lang_pred", "target", "copies", "source_size", "_key"]
+    own = [F.concat(F.lit(f"{name} "), F.col("doc_id")).alias(name) for name in names]
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").select("*", *own, F.create_map(F.lit("id"), "doc_id").alias("more"))
+    for _, stage in pipeline.STAGES[:4]:
+        kept = stage(spark, docs, sf0001)
+        assert kept.columns == docs.columns
+        docs = kept.checkpoint()
+        for row in docs.collect():
+            assert [row[name] for name in names] == [f"{name} {row['doc_id']}" for name in names]
+            assert row["more"] == {"id": row["doc_id"]}
