@@ -42,13 +42,7 @@ def _tokenizer_file(name: str, folder: str | None) -> str:
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document encoded and decoded again, with digests of ids and text."""
     ranks = byte_bpe.read_ranks(_tokenizer_file(RANKS_FILE, tokenizer_dir))
-    ids = read_table(spark, data_dir, "documents").select("doc_id", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
-    return ids.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.ids_as_bytes("ids"), 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"),
-    )
+    return byte_bpe.round_trips(read_table(spark, data_dir, "documents"), ranks)
 
 
 def token_file_index(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ the ids put back together, with the same result as encoding whole texts.
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 #: Once a worker remembers this many word runs, it adds no more. The frequent ones come early.
 REMEMBERED_RUNS = 250_000
 #: Bytes of text encoded at a time, which bounds a worker's memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
@@ -58,16 +59,15 @@ class RunEncoder:
     """Encodes texts with ``encode_new``, which turns a list of word runs into
     one sequence of ids each, and remembers the runs it has seen."""
 
-    def __init__(self, encode_new: Callable[[list[str]], Sequence[Sequence[int]]]):
+    def __init__(self, encode_new: Callable[[list[str]], Iterable[Iterable[int]]]):
         self._encode_new = encode_new
         self._seen: dict[str, bytes] = {}
 
     def _ids(self, runs: list[str]) -> list[bytes]:
         new = [run for run in runs if run not in self._seen]
         found = dict(zip(new, (array("I", ids).tobytes() for ids in self._encode_new(new))))
-        pieces = [self._seen.get(run) or found[run] for run in runs]
-        if len(self._seen) < REMEMBERED_RUNS:
-            self._seen |= found
+        pieces = [found[run] if run in found else self._seen[run] for run in runs]
+        self._seen.update(islice(found.items(), max(REMEMBERED_RUNS - len(self._seen), 0)))
         return pieces
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
