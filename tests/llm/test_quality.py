@@ -38,7 +38,7 @@ def test_word_vectors_sum_the_neighbours(spark):
 
 
 def test_odd_rows_and_missing_labels(spark, odd_docs):
-    labelled = odd_docs.select("doc_id", "text", (F.col("doc_id") % 3).cast("int").alias("label"))
+    labelled = odd_docs.select("doc_id", (F.col("doc_id") % 3).cast("int").alias("label"))
     for examples in (labelled, labelled.where("label = 1"), labelled.where("false")):
         model = quality.learn_quality(odd_docs, examples)
         scored = quality.score_quality(odd_docs, model)

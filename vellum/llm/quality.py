@@ -37,10 +37,10 @@ ROWS, SIZE, ONES = 1 << 14, 32, 4
 VALUES = SIZE + 2
 #: Neighbours to each side that count.
 REACH = 2
-#: Labelled documents that the network learns from at most, about.
+#: Labelled documents that the network learns from at most.
 SAMPLE_ROWS = 20_000
 HIDDEN, PASSES, BATCH, RATE, DECAY = 32, 40, 64, 0.003, 1e-4
-_TEXT_BYTES = 4 << 20
+_TEXT_BYTES = 1 << 20
 
 KINDS = np.where(LETTERS, 1, 3).astype(np.uint8)
 KINDS[[0x20, *range(0x09, 0x0E)]] = 0
@@ -151,23 +151,21 @@ def _best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(min(choices, key=lambda t: np.logaddexp(0, signed / t).mean()))
 
 
-def learn_quality(docs: DataFrame, labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
-    """A model from the texts of all ``docs`` and from ``labelled`` (``text``, and
-    ``label`` 0 or 1; rows with another label or none are passed over). A hash of
-    their columns picks about ``sample_rows`` of them, so copies with ids of their
-    own are drawn apart."""
+def learn_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> QualityModel:
+    """A model from the texts of all ``docs`` (``doc_id``, ``text``) and from at most
+    ``sample_rows`` of ``labels`` (``doc_id``, ``label`` 0 or 1; rows with another
+    label or none are passed over), picked by a hash of the id."""
     vectors = word_vectors(docs)
-    place = F.pmod(F.xxhash64(*labelled.columns), F.lit(1_000_003)) / 1_000_003.0
-    known = labelled.where(F.col("label").isin(0, 1)).select("text", F.col("label").cast("double").alias("label"), place.alias("place"))
-    share = sample_rows / max(known.count(), 1)
-    sample = known.where(F.col("place") < share).drop("place")
+    known = labels.where(F.col("label").isin(0, 1)).select("doc_id", F.col("label").cast("double").alias("label"))
+    sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(sample_rows)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("text", "label")
 
     def pool(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in slices(whole, "text", _TEXT_BYTES)):
             rows = pooled(batch["text"], vectors)
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(list(rows), pa.list_(pa.float32()))], ["label", "document"])
 
-    rows = sample.mapInArrow(pool, "label double, document array<float>").toPandas()
+    rows = labelled.mapInArrow(pool, "label double, document array<float>").toPandas()
     documents = np.array(rows["document"].tolist(), np.float32).reshape(-1, VALUES)
     # The order of rows depends on the cluster, the model must not.
     order = np.lexsort((rows["label"].to_numpy(), *documents.T))

@@ -133,7 +133,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality, learnt from the labels of three quarters of them."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.learn_quality(docs, docs.join(labels.where(~held_out(F.col("doc_id"))), "doc_id"))
+    model = quality.learn_quality(docs, labels.where(~held_out(F.col("doc_id"))))
     return quality.score_quality(docs, model).select(
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted")
     )
