@@ -89,7 +89,7 @@ def common_places(short: np.ndarray, long: np.ndarray, stride: int = 1024) -> tu
 
 def _pair_distance(ours: pa.Table, theirs: pa.Table) -> pa.Table:
     """The distance of two sources over one slice, each given as a row."""
-    (one, other) = ours.to_pylist()[0], theirs.to_pylist()[0]
+    one, other = (side.drop_columns(["list"]).to_pylist()[0] for side in (ours, theirs))
     lists = [side["list"].combine_chunks().flatten() for side in (ours, theirs)]
     (ids, prices), (other_ids, other_prices) = ([column.to_numpy() for column in part.flatten()] for part in lists)
     if len(ids) > len(other_ids):
