@@ -84,7 +84,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document; none for a null or empty text. Repeated rows come out alike."""
     ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE))
-    return docs.select("doc_id", "source", "lang", byte_bpe.encode_text(F.col("text"), ranks).alias("ids"))
+    return byte_bpe.with_ids(docs.select("doc_id", "source", "lang", "text"), ranks)
 
 
 STAGES = [
