@@ -104,9 +104,7 @@ def near_duplicate_pairs(
         F.col(id_col).alias("id"), text.alias("text")
     )
     spark = docs.sparkSession
-    wanted = 2 * spark.sparkContext.defaultParallelism
-    if kept.rdd.getNumPartitions() < wanted:
-        kept = kept.repartition(wanted, "id")
+    kept = kept.repartition("id")
     shingled = with_shingles(kept, "text", k).select("id", "sh")
     # The shingle sets feed the grouping, the signatures and the exact check;
     # they are checkpointed once so the texts are split and hashed once.
