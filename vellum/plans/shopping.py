@@ -14,6 +14,7 @@ from vellum.sources.workspace import ensure_checkpoint_dir
 RELATED_PRODUCTS = 10
 LEAST_SHARED_REVIEWERS = 2
 COMPLAINT_WORDS = 25
+RECOMMENDED_PRODUCTS = 10
 
 
 def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +36,21 @@ def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranked.select("product_id", "rank", "related_product_id", "shared", "overlap")
 
 
+def recommended_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each reviewer, the ten products to suggest next: those related to most of
+    the products they rated 4 or 5 and haven't reviewed."""
+    rated = read_table(spark, data_dir, "reviews").where("customer_id is not null and product_id is not null")
+    likes = F.coalesce(F.max(F.col("star_rating").isin("4", "5")), F.lit(False))
+    known = rated.groupBy("customer_id", "product_id").agg(likes.alias("liked"))
+    related = related_products(spark, data_dir).select("product_id", "related_product_id", F.col("rank").alias("place"))
+    offered = known.where("liked").join(related, "product_id").groupBy("customer_id", F.col("related_product_id").alias("product_id"))
+    candidates = offered.agg(F.count(F.lit(1)).alias("supporters"), F.min("place").alias("best_rank"))
+    new = candidates.join(known, ["customer_id", "product_id"], "left_anti")
+    order = [F.desc("supporters"), F.col("best_rank"), F.col("product_id")]
+    ranked = top_k_per_group(new, "customer_id", order, RECOMMENDED_PRODUCTS)
+    return ranked.select("customer_id", "rank", "product_id", "supporters", "best_rank")
+
+
 def category_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category, the 25 words that most set bad reviews apart from good ones."""
     columns = ["review_id", "ingested_at", "product_category", "star_rating", "review_body"]
@@ -70,6 +86,22 @@ FROM o WINDOW w AS (PARTITION BY product_id ORDER BY overlap DESC, related_produ
 QUALIFY rank <= 10
 """
 
+RECOMMENDED_PRODUCTS_SQL = f"""
+WITH related AS ({RELATED_PRODUCTS_SQL}),
+known AS (
+  SELECT customer_id, product_id, coalesce(bool_or(star_rating IN ('4', '5')), false) AS liked FROM reviews
+  WHERE customer_id IS NOT NULL AND product_id IS NOT NULL GROUP BY ALL
+),
+c AS (
+  SELECT customer_id, related_product_id AS product_id, count(*) AS supporters, min(rank) AS best_rank
+  FROM known JOIN related USING (product_id) WHERE liked GROUP BY ALL
+)
+SELECT customer_id, CAST(row_number() OVER w AS INTEGER) AS rank, product_id, supporters, best_rank
+FROM c ANTI JOIN known USING (customer_id, product_id)
+WINDOW w AS (PARTITION BY customer_id ORDER BY supporters DESC, best_rank, product_id)
+QUALIFY rank <= 10
+"""
+
 CATEGORY_COMPLAINT_WORDS_SQL = r"""
 WITH latest AS (SELECT * FROM reviews QUALIFY row_number() OVER (PARTITION BY review_id ORDER BY ingested_at DESC) = 1),
 w AS (

@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vellum.operators.cores import core_numbers
 from vellum.operators.dedup import first_votes, latest_snapshots
 from vellum.sources.tables import read_table
 from vellum.sources.workspace import ensure_checkpoint_dir
@@ -62,3 +63,14 @@ def reviewer_trust_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     scored = trust_scores(endorsements).join(received, "customer_id", "left").na.fill(0, ["endorsements", "endorsers"])
     return scored.select("customer_id", "endorsements", "endorsers", "trust")
+
+
+def vote_ring_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many people each person is tied to by helpful votes, given or received, and
+    the core number among them; a ring that votes for one another stands out by it."""
+    columns = ["review_id", "ingested_at", "customer_id"]
+    reviews = (read_table(spark, data_dir, name).select(*columns) for name in ("reviews", "recent_reviews"))
+    votes = (read_table(spark, data_dir, name) for name in ("vote_events", "recent_votes"))
+    authors = latest_snapshots(reduce(DataFrame.unionByName, reviews)).select("review_id", "customer_id")
+    helpful = first_votes(reduce(DataFrame.unionByName, votes)).where("helpful").select("review_id", "voter_id").distinct()
+    return core_numbers(helpful.join(authors, "review_id"), "voter_id", "customer_id").withColumnRenamed("node", "customer_id")
