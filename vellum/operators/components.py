@@ -5,8 +5,8 @@ neighbours has the smallest hash, and the links are redrawn between
 representatives. Links inside one representative vanish, so a constant share
 of the nodes is expected to go each round, and long chains and wide stars
 alike are gone after a number of rounds that grows with the logarithm of the
-graph. There is no round limit. Each round's small tables are checkpointed to
-the shared checkpoint folder, so a lost executor costs one round at most.
+graph. There is no round limit. Each round's small tables are written to
+the shared work folder, so a lost executor costs one round at most.
 
 A node with any number of links is folded by partial aggregation, and never
 gathered in one task.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vellum.sources.workspace import ensure_checkpoint_dir
+from vellum.sources.workspace import ensure_checkpoint_dir, written_table
 
 
 def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
@@ -39,9 +39,8 @@ def connected_components(links: DataFrame, a: str, b: str) -> DataFrame:
         ).checkpoint()
         rounds.append(chosen)
         ends = chosen.toDF("a", "to_a"), chosen.toDF("b", "to_b")
-        left = (
-            left.join(ends[0], "a").join(ends[1], "b").where("to_a != to_b").select("to_a", "to_b").distinct().toDF("a", "b").checkpoint()
-        )
+        redrawn = left.join(ends[0], "a").join(ends[1], "b").where("to_a != to_b")
+        left = written_table(redrawn.select("to_a", "to_b").distinct().toDF("a", "b"))
     if not rounds:
         return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     labels = rounds.pop()

@@ -17,34 +17,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vellum.sources.workspace import fresh_path
-
-
-def _written(df: DataFrame) -> DataFrame:
-    """``df`` from a table in the shared work folder. A checkpoint would keep the size
-    that the optimizer expected, a product over all joins so far, which soon has so
-    many digits that planning a round takes minutes."""
-    path = fresh_path(df.sparkSession, "cores")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from vellum.sources.workspace import written_table
 
 
 def core_numbers(links: DataFrame, a: str, b: str) -> DataFrame:
     """``node, links, core`` for every node with a link to another one. Repeated
     links count once; links with a null end and from a node to itself don't count."""
-    one_way = _written(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct())
-    both = _written(one_way.union(one_way.select("b", "a")).distinct())
-    cores = _written(both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")).withColumn("core", F.col("links")))
+    one_way = written_table(links.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a != b").distinct())
+    both = written_table(one_way.union(one_way.select("b", "a")).distinct())
+    cores = written_table(both.groupBy(F.col("a").alias("node")).agg(F.count(F.lit(1)).alias("links")).withColumn("core", F.col("links")))
     asked, lowered = both, cores
     while not lowered.isEmpty():
         ends = cores.select(F.col("node").alias("a"), F.col("core").alias("own")), cores.select(F.col("node").alias("b"), F.col("core").alias("other"))
         bounds = asked.join(ends[0], "a").join(ends[1], "b").groupBy("a", "own", F.least("own", "other").alias("k")).agg(F.count(F.lit(1)).alias("n"))
         at_least_k = F.sum("n").over(Window.partitionBy("a").orderBy(F.desc("k")))
         held = bounds.withColumn("held", F.least("k", at_least_k)).groupBy("a", "own").agg(F.max("held").alias("lower"))
-        lowered = held.where("lower < own").select(F.col("a").alias("node"), F.col("lower").alias("core"))
-        lowered = _written(lowered)
+        lowered = written_table(held.where("lower < own").select(F.col("a").alias("node"), F.col("lower").alias("core")))
         known = cores.unionByName(lowered, allowMissingColumns=True).groupBy("node")
-        cores = _written(known.agg(F.max("links").alias("links"), F.min("core").alias("core")))
+        cores = written_table(known.agg(F.max("links").alias("links"), F.min("core").alias("core")))
         touched = both.join(lowered.select(F.col("node").alias("b")), "b").select("a").distinct()
         asked = both.join(touched, "a")
     return cores

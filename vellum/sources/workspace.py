@@ -14,7 +14,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
 _LOCAL_ROOTS: dict[str, str] = {}
@@ -51,3 +51,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def fresh_path(spark: SparkSession, label: str) -> str:
     """A new, not yet existing folder path under the shared work folder."""
     return f"{shared_dir(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_table(df: DataFrame) -> DataFrame:
+    """``df`` read back from a table in the shared work folder.
+
+    For jobs that join the last round's result with itself: a checkpoint keeps the size
+    that the optimizer expected, a product over all joins so far. After some ten rounds
+    it has so many digits that planning takes minutes. A written table has its true size."""
+    path = fresh_path(df.sparkSession, "round")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
