@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -24,6 +25,21 @@ def test_blocks():
     assert page_blocks(None) == page_blocks("") == page_blocks("<p> </p>") == []
 
 
+def test_left_out_end_tags():
+    assert page_blocks("<ul><li>a<ul><li>b<li>c</ul><li>d</ul>") == [(("ul", "li"), text) for text in "abcd"]
+    assert page_blocks("<table><tr><td>a<td>b<tr><th>c</table>d") == [(("table", "tr", "td"), "a"), (("table", "tr", "td"), "b"), (("table", "tr", "th"), "c"), ((), "d")]
+    assert page_blocks("<dl><dt>a<dd>b<dt>c</dl>") == [(("dl", "dt"), "a"), (("dl", "dd"), "b"), (("dl", "dt"), "c")]
+    assert page_blocks("<p><b>a" + "<i>" * 20 + "<div>b</div>") == [(("p", "b"), "a"), (("div",), "b")]
+
+
+@pytest.mark.parametrize("tag", ["li", "td", "dd", "div"])
+def test_memory_of_unclosed_elements(tag):
+    tracemalloc.start()
+    assert len(page_blocks(f"<{tag}>x" * 100_000)) == 100_000
+    assert tracemalloc.get_traced_memory()[1] < 60e6
+    tracemalloc.stop()
+
+
 def test_labels_of_new_layouts(labeller):
     draw = random.Random(77)
     pages = [block_labeller.made_up_page(draw, WORDS) for _ in range(300)]
@@ -68,6 +84,29 @@ def test_pages(spark, labeller):
     assert extract_main_text(table.where("false"), labeller).count() == 0
 
 
+ARTICLE = "<h1>The old mill</h1><p>The mill was built in 1802 by two brothers.</p>{}<p>It burned down after the flood.</p>"
+
+
+@pytest.mark.parametrize(
+    "page, between",
+    [
+        # Made-up pages, whose parts have no telling names.
+        (f"<article>{ARTICLE.format('<div>This website uses cookies to give you the best experience. <a>Accept</a></div>')}</article>", ""),
+        (f"<article>{ARTICLE.format('<p>Advertisement: Get new shoes at half price today</p>')}</article>", ""),
+        (f"<article>{ARTICLE.format('')}<h3>3 comments</h3><ul><li>Great read, thank you!</li><li>My grandfather worked there.</li></ul></article>", ""),
+        (f"<div><a>Home</a> <a>News</a> <a>Contact</a></div><article>{ARTICLE.format('')}</article><div>Copyright 2024 Mill Museum. All rights reserved.</div>", ""),
+        # Text that only looks like something else.
+        (f"<article>{ARTICLE.format('<section class=related-work><p>Earlier studies of mills looked at the river.</p></section>')}</article>", "Earlier studies of mills looked at the river."),
+        (f"<article>{ARTICLE.format('<p>Its area is <math><mi>a</mi><mo>=</mo><mn>2</mn></math> here.</p>')}</article>", "Its area is a=2 here."),
+    ],
+    ids=["notice", "advert", "comments", "menu and copyright", "chapter", "formula"],
+)
+def test_parts_without_telling_names(labeller, page, between):
+    blocks = page_blocks(page)
+    kept = [text for (_, text), is_main in zip(blocks, labeller.label([blocks])[0]) if is_main]
+    assert kept == [text for text in ("The old mill", "The mill was built in 1802 by two brothers.", between, "It burned down after the flood.") if text]
+
+
 def test_learning_from_no_pages(spark):
     empty = spark.createDataFrame([], "page_id long, url string, html string")
     assert len(learn_blocks(empty).label([[]])[0]) == 0

@@ -1,13 +1,14 @@
 """A recurrent labeller that tells a page's main text from everything around it.
 
 A page is read as the sequence of its text blocks. Each block has a vector of
-its tag path and a vector of its words, both summed from hashed tables. A
+its tag path and a vector of its words, both summed from tables found by hash. A
 bidirectional LSTM runs over the whole page and gives every block the chance
-that it belongs to the main text. Names that training never saw stay at zero,
-so they neither help nor harm.
+that it belongs to the main text. Names and words that training never saw stay
+at zero, so they neither help nor harm.
 
-The labeller is trained on made-up page layouts filled with words of real
-pages, since the kind of each part is known there.
+The labeller is trained on made-up page layouts, since the kind of each part is
+known there. Parts around the main text have telling names, telling wording, or
+both. Where a name tells, the text may also be made of the words of real pages.
 """
 
 from __future__ import annotations
@@ -20,11 +21,14 @@ from collections.abc import Iterable, Sequence
 
 import numpy as np
 
-#: A block: the elements around it from the outermost in, each as its tag and names, and its text.
+from vellum.llm.page_wording import COMMENT_HEADINGS, OTHER_WORDING, PROSE, phrases
+
+#: A block: the different elements around it from the outermost in, each as its tag and names, and its text.
 Block = tuple[tuple[str, ...], str]
 
-PATH_ROWS, WORD_ROWS, PATH_SIZE, WORD_SIZE, HIDDEN = 1 << 14, 1 << 10, 16, 4, 16
-TRAINING_PAGES, BATCH_PAGES, PASSES, RATE = 1_500, 50, 4, 0.02
+PATH_ROWS, PATH_SIZE, WORD_SIZE, HIDDEN = 1 << 14, 16, 12, 24
+TRAINING_PAGES, BATCH_PAGES, PASSES, RATE = 2_400, 30, 4, 0.02
+LEAST_TEXTS = 40
 #: Blocks, with padding, that go through the network at a time.
 BATCH_CELLS = 1 << 15
 
@@ -41,6 +45,9 @@ OTHER_PARTS = {
     "section": "comments comment replies reply respond discussion disqus reactions responses thread".split(),
 }
 
+#: Words that turn such a name into the name of a chapter, as in "related-work".
+SUBJECTS = "work works methods results history design theory studies research events analysis background".split()
+
 
 @functools.lru_cache(maxsize=1 << 14)
 def _path_rows(path: tuple[str, ...]) -> np.ndarray:
@@ -50,9 +57,10 @@ def _path_rows(path: tuple[str, ...]) -> np.ndarray:
     return np.array([zlib.crc32(name.encode()) % PATH_ROWS for name in sorted(names)] or [0])
 
 
-def _word_rows(text: str) -> np.ndarray:
-    words = text.encode("utf-8", "surrogatepass").split()
-    return np.fromiter((zlib.crc32(word) % WORD_ROWS for word in words), np.int64, len(words)) if words else np.zeros(1, np.int64)
+def _hashed_words(text: str) -> np.ndarray:
+    """Each different word once, so that repeating a word doesn't add to its weight."""
+    words = set(re.findall(r"[^\W\d_]+|©", text.lower()))
+    return np.sort(np.fromiter((zlib.crc32(word.encode()) for word in words), np.int64, len(words))) if words else np.full(1, -1)
 
 
 def _ragged(rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,10 +69,15 @@ def _ragged(rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 class BlockLabeller:
-    def __init__(self, seed: int = 0):
+    def __init__(self, seed: int = 0, texts: Iterable[str] = ()):
+        """A labeller that knows the words in at least ``LEAST_TEXTS`` of ``texts``. From
+        rarer ones it would learn chance."""
+        #: Hashes of known words. Their vectors follow the first, which stands for all other words.
+        words, count = np.unique(np.concatenate([np.full(LEAST_TEXTS, -1), *map(_hashed_words, texts)]), return_counts=True)
+        self.known = words[count >= LEAST_TEXTS]
         draw = np.random.default_rng(seed)
         size = PATH_SIZE + WORD_SIZE
-        self.weights = {"path": np.zeros((PATH_ROWS, PATH_SIZE)), "word": np.zeros((WORD_ROWS, WORD_SIZE))}
+        self.weights = {"path": np.zeros((PATH_ROWS, PATH_SIZE)), "word": np.zeros((len(self.known), WORD_SIZE))}
         for way in ("on", "back"):
             self.weights[f"{way}_in"] = draw.normal(0, size**-0.5, (size, 4 * HIDDEN))
             self.weights[f"{way}_state"] = draw.normal(0, HIDDEN**-0.5, (HIDDEN, 4 * HIDDEN))
@@ -73,14 +86,17 @@ class BlockLabeller:
 
     def _inputs(self, blocks: list[Block]) -> tuple[np.ndarray, tuple]:
         paths, path_first = _ragged([_path_rows(path) for path, _ in blocks])
-        words, word_first = _ragged([_word_rows(text) for _, text in blocks])
-        count = np.diff(np.append(word_first, len(words)))[:, None]
+        words, word_first = _ragged([_hashed_words(text) for _, text in blocks])
+        row = np.searchsorted(self.known, words).clip(max=len(self.known) - 1)
+        words = np.where(self.known[row] == words, row, 0)
+        # By the root of their number, so that one telling word still shows among others.
+        share = np.diff(np.append(word_first, len(words)))[:, None] ** -0.5
         path = np.add.reduceat(self.weights["path"][paths], path_first)
-        word = np.add.reduceat(self.weights["word"][words], word_first) / count
-        return np.hstack([path, word]), (paths, path_first, words, word_first, count)
+        word = np.add.reduceat(self.weights["word"][words], word_first) * share
+        return np.hstack([path, word]), (paths, path_first, words, word_first, share)
 
-    def _run(self, way: str, x: np.ndarray) -> tuple[np.ndarray, list]:
-        """States of one direction; ``x`` is by step, page and feature."""
+    def _run(self, way: str, x: np.ndarray, training: bool) -> tuple[np.ndarray, list]:
+        """States of one direction and, for training, what led to them; ``x`` is by step, page and feature."""
         state = cell = np.zeros((x.shape[1], HIDDEN))
         driven, states, kept = x @ self.weights[f"{way}_in"] + self.weights[f"{way}_bias"], [], []
         for step in driven:
@@ -91,7 +107,8 @@ class BlockLabeller:
             cell = keep * cell + take * new
             state = show * np.tanh(cell)
             states.append(state)
-            kept.append((take, keep, show, new, cell, cell_before, before))
+            if training:
+                kept.append((take, keep, show, new, cell, cell_before, before))
         return np.array(states), kept
 
     def _unrun(self, way: str, x: np.ndarray, kept: list, slope: np.ndarray, slopes: dict) -> np.ndarray:
@@ -124,7 +141,7 @@ class BlockLabeller:
         flat, hashed = self._inputs([block for blocks in pages for block in blocks])
         x, reverse = np.zeros((2, length.max(), len(pages), flat.shape[1]))
         x[step, page], reverse[turned, page] = flat, flat
-        (on, on_kept), (back, back_kept) = self._run("on", x), self._run("back", reverse)
+        (on, on_kept), (back, back_kept) = self._run("on", x, labels is not None), self._run("back", reverse, labels is not None)
         both = np.hstack([on[step, page], back[turned, page]])
         chance = 1 / (1 + np.exp(-np.clip(both @ self.weights["out"] + self.weights["out_bias"], -30, 30)))
         if labels is None:
@@ -135,15 +152,15 @@ class BlockLabeller:
         on_slope[step, page], back_slope[turned, page] = slope[:, :HIDDEN], slope[:, HIDDEN:]
         inputs = self._unrun("on", x, on_kept, on_slope, slopes)[step, page]
         inputs += self._unrun("back", reverse, back_kept, back_slope, slopes)[turned, page]
-        paths, path_first, words, word_first, count = hashed
+        paths, path_first, words, word_first, share = hashed
         slopes["path"], slopes["word"] = np.zeros_like(self.weights["path"]), np.zeros_like(self.weights["word"])
         np.add.at(slopes["path"], paths, np.repeat(inputs[:, :PATH_SIZE], np.diff(np.append(path_first, len(paths))), axis=0))
-        np.add.at(slopes["word"], words, np.repeat(inputs[:, PATH_SIZE:] / count, count[:, 0], axis=0))
+        np.add.at(slopes["word"], words, np.repeat(inputs[:, PATH_SIZE:] * share, np.diff(np.append(word_first, len(words))), axis=0))
         return chance, slopes
 
     def train(self, pages: list[tuple[list[Block], list[bool]]], seed: int = 0) -> None:
-        """Adam over ``pages``, each with a label for each block."""
-        order, step = random.Random(seed), 0
+        """Adam over ``pages``, each with a label for each block, in ever smaller steps."""
+        order, step, steps = random.Random(seed), 0, PASSES * -(-len(pages) // BATCH_PAGES)
         mean = {name: np.zeros_like(w) for name, w in self.weights.items()}
         square = {name: np.zeros_like(w) for name, w in self.weights.items()}
         for _ in range(PASSES):
@@ -151,10 +168,11 @@ class BlockLabeller:
             for start in range(0, len(pages), BATCH_PAGES):
                 batch, step = pages[start : start + BATCH_PAGES], step + 1
                 _, slopes = self._chances([blocks for blocks, _ in batch], np.concatenate([labels for _, labels in batch]))
+                slopes["word"][0] = 0
                 for name, slope in slopes.items():
                     mean[name] += 0.1 * (slope - mean[name])
                     square[name] += 0.01 * (slope**2 - square[name])
-                    pace = RATE * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+                    pace = RATE * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
                     self.weights[name] -= pace * mean[name] / (np.sqrt(square[name]) + 1e-8)
 
     def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
@@ -178,41 +196,88 @@ class BlockLabeller:
         return found
 
 
+_OTHER_WORDING = {kind: phrases(wording) for kind, wording in OTHER_WORDING.items()}
+_COMMENT_HEADINGS, _PROSE = phrases(COMMENT_HEADINGS), phrases(PROSE)
+_PROSE_WORDS = " ".join(_PROSE).split()
+_OTHER_NAMES = sorted({name for names in OTHER_PARTS.values() for name in names})
+
+
 def made_up_page(draw: random.Random, words: Sequence[str]) -> tuple[list[Block], list[bool]]:
     """A page layout with a main text among other parts, and each block's label."""
     around = ["html", "body", *draw.choice([[], ["div page"], ["div wrapper", "div container"], ["div site"], ["main"]])]
     blocks: list[Block] = []
     labels: list[bool] = []
 
-    def add(path: Iterable[str], leaves: Sequence[str], longest: int, is_main: bool) -> None:
-        text = " ".join(draw.choices(words, k=draw.randint(1, draw.choice([8, longest]))))
-        blocks.append(((*path, *draw.choice(leaves).split(">")), text))
+    def add(path: Iterable[str], leaves: Sequence[str], text: str, is_main: bool) -> None:
+        blocks.append((tuple(dict.fromkeys([*path, *filter(None, draw.choice(leaves).split(">"))])), text))
         labels.append(is_main)
 
-    def other(inside: list[str], kinds: Sequence[str]) -> None:
-        kind = draw.choice(kinds)
+    def page_words(longest: int, known: Sequence[str] = ()) -> str:
+        count = draw.randint(1, draw.choice([3, 8, longest]))
+        # Other pages have words that these pages don't.
+        pool = words if draw.random() < 0.6 else ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(5)]
+        return " ".join(draw.choice(known if known and draw.random() < 0.5 else pool) for _ in range(count))
+
+    def running(longest: int) -> str:
+        """Sentences, or words in any order, so that common words tell nothing by themselves."""
+        return page_words(longest, draw.choice([(), _PROSE_WORDS])) if draw.random() < 0.7 else " ".join(draw.choices(_PROSE, k=draw.randint(1, 4)))
+
+    def telling(kind: str, most: int) -> str:
+        """Wording of the part, sometimes with other words."""
+        return " ".join([*draw.choices(_OTHER_WORDING[kind], k=draw.randint(1, most)), *([page_words(15)] if draw.random() < 0.3 else [])])
+
+    def named(inside: list[str], kind: str) -> None:
         name = draw.choice(OTHER_PARTS[kind])
-        named = f"{draw.choice(['div', 'ul', 'section', 'p', 'span', kind])} {name}"
-        path = [*inside, kind if draw.random() < 0.4 and kind not in ("div", "section") else named]
+        path = [*inside, kind if draw.random() < 0.4 and kind not in ("div", "section") else f"{draw.choice(['div', 'ul', 'section', 'p', 'span', kind])} {name}"]
         for _ in range(draw.randint(1, 6)):
-            add(path, ["p", "li>a", "ul>li>a", "span", "div", "h3", "label", "a", "p>a", "button"], 40, False)
+            text = running(40) if draw.random() < 0.6 else telling(kind, 1)
+            add(path, ["p", "li>a", "ul>li>a", "span", "div", "h3", "label", "a", "p>a", "button"], text, False)
+
+    def unnamed(inside: list[str], kind: str) -> None:
+        """Only its wording tells this part, or the heading above it."""
+        path = [*inside, *draw.choice([[], ["div"], ["div"], ["section"]])]
+        if kind == "section":
+            add(path, ["h2", "h3", "p", "div", "p>b", ""], draw.choice(_COMMENT_HEADINGS), False)
+            leaves = [draw.choice(["ul>li", "ul>li>p", "ol>li", "div>p", "p", "div"])]
+            for _ in range(draw.randint(1, 6)):
+                add(path, leaves, telling(kind, 2) if draw.random() < 0.6 else running(15), False)
+        else:
+            leaves = [draw.choice(["ul>li>a", "ul>li", "a", "p", "p", "span", "div", ""])]
+            for _ in range(draw.randint(1, 6 if kind in ("nav", "aside") else 2)):
+                add(path, leaves, telling(kind, 4), False)
+
+    def other(inside: list[str], kinds: Sequence[str]) -> None:
+        (named if draw.random() < 0.6 else unnamed)(inside, draw.choice(kinds))
 
     for kind in draw.sample(["header", "nav", "dialog", "div", "form", "aside"], draw.randint(0, 4)):
         other(around, [kind])
     names = " ".join(draw.sample(MAIN_NAMES, draw.randint(1, 2)))
     main = [*around, draw.choice(["article", "article", "main", f"div {names}", f"div {names}", f"section {names}", f"article {names}", "div"])]
-    add([*main, *draw.choice([[], [], ["header"]])], ["h1", "h2"], 15, True)
-    for _ in range(draw.randint(1, 15)):
-        add(main, ["p", "p", "p", "p>b", "b>p", "p>a", "h2", "h3", "ul>li", "ol>li", "blockquote>p", "div>p", "pre", "table>tr>td", "div"], 80, True)
-        if draw.random() < 0.08:
-            other(main, ["div", "aside", "form", "section", "dialog", "nav"])
+    if draw.random() < 0.85:
+        add([*main, *draw.choice([[], [], ["header"]])], ["h1", "h2"], page_words(15), True)
+    inside, left = main, 0
+    longest = draw.choice([80, 80, 80, 3])
+    for _ in range(draw.randint(1, draw.choice([15] * 7 + [60]))):
+        if not left:
+            chapter = f"{draw.choice(_OTHER_NAMES)}-{draw.choice(SUBJECTS)}"
+            inside, left = draw.choice([(main, 1)] * 8 + [([*main, "section"], 3), ([*main, f"{draw.choice(['section', 'div'])} {chapter}"], 3)])
+        left -= 1
+        # Articles quote licences, too; below an article they belong to the page.
+        quotes = "article" in main[-1] and draw.random() < 0.12
+        add(inside, ["p", "p", "p", "p>b", "b>p", "p>a", "h2", "h3", "ul>li", "ol>li", "blockquote>p", "div>p", "pre", "table>tr>td", "div"], draw.choice(_OTHER_WORDING["footer"]) if quotes else running(longest), True)
+        if draw.random() < 0.12:
+            other(main, ["div", "aside", "form", "dialog", "nav"])
     for kind in draw.sample(["section", "aside", "div", "form", "dialog", "footer", "nav"], draw.randint(0, 5)):
-        other(around if draw.random() < 0.8 else main, [kind])
+        other(around if kind == "footer" or draw.random() < 0.7 else main, [kind])
+    if draw.random() < 0.3:
+        unnamed(around, "footer")
     return blocks, labels
 
 
 def trained_labeller(words: Sequence[str], seed: int = 0) -> BlockLabeller:
-    """A labeller trained on ``TRAINING_PAGES`` layouts filled with ``words``."""
-    draw, labeller = random.Random(seed), BlockLabeller(seed)
-    labeller.train([made_up_page(draw, words or [""]) for _ in range(TRAINING_PAGES)], seed)
+    """A labeller trained on ``TRAINING_PAGES`` layouts; ``words`` are those of real pages."""
+    draw = random.Random(seed)
+    pages = [made_up_page(draw, words or [""]) for _ in range(TRAINING_PAGES)]
+    labeller = BlockLabeller(seed, (text for blocks, _ in pages for _, text in blocks))
+    labeller.train(pages, seed)
     return labeller
