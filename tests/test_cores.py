@@ -10,6 +10,7 @@ import pytest
 from rowcompare import duck_views
 from vellum.operators.cores import core_numbers
 from vellum.plans.trust import vote_ring_cores
+from vellum.sources.workspace import BucketedTables
 
 
 def peeled(pairs):
@@ -50,3 +51,12 @@ def test_voters_and_authors(spark, data_root, copy):
         SELECT voter_id, customer_id FROM v JOIN a USING (review_id) WHERE helpful""").fetchall()
     rows = vote_ring_cores(spark, f"{data_root}/{copy}").collect()
     assert {tuple(r) for r in rows} == peeled(pairs) and len(rows) == len(peeled(pairs))
+
+
+def test_only_the_other_side_of_a_bucketed_table_is_shuffled(spark):
+    rows = spark.range(1_000).selectExpr("id % 50 AS a", "id")
+    with BucketedTables(spark) as tables:
+        joined = tables.write(rows, "a").join(spark.range(10).withColumnRenamed("id", "a").hint("merge"), "a")
+        assert joined._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+        assert joined.count() == 200
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("vellum_")]
