@@ -48,3 +48,19 @@ def test_people_and_endorsements(spark, data_root, copy):
         voters = [v for v, author in pairs if author == r["customer_id"]]
         assert (r["endorsements"], r["endorsers"]) == (len(voters), len(set(voters)))
         assert r["trust"] == pytest.approx(expected[r["customer_id"]], rel=1e-3)
+
+
+def test_rounds_send_nobodys_trust_through_the_driver(spark, monkeypatch):
+    # Made-up endorsements: a circle of three.
+    endorsements = spark.createDataFrame([(1, 2), (2, 3), (3, 1)], "voter bigint, author bigint")
+    plans, checkpoint = [], type(endorsements).checkpoint
+
+    def noted(rows):
+        kept = checkpoint(rows)
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(type(endorsements), "checkpoint", noted)
+    trust_scores(endorsements, tolerance=1.0)
+    rounds = [plan for plan in plans if "share" in plan]
+    assert rounds and not any("BroadcastExchange" in plan for plan in rounds)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from vellum.operators.cores import core_numbers
 from vellum.operators.dedup import first_votes, latest_snapshots
 from vellum.sources.tables import read_table
-from vellum.sources.workspace import ensure_checkpoint_dir
+from vellum.sources.workspace import BucketedTables, ensure_checkpoint_dir
 
 HANDED_ON = 0.85
 #: The largest relative error of a score.
@@ -35,16 +35,19 @@ def trust_scores(endorsements: DataFrame, tolerance: float = TOLERANCE) -> DataF
     ensure_checkpoint_dir(endorsements.sparkSession)
     links = endorsements.groupBy("voter", "author").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     given = links.groupBy("voter").agg(F.sum("n").alias("given"))
-    shares = links.join(given, "voter").select("voter", "author", (HANDED_ON * F.col("n") / F.col("given")).alias("share")).checkpoint()
     people = links.select(F.explode(F.array("voter", "author")).alias("customer_id")).distinct()
     handed = people.withColumn("trust", F.lit(1.0)).checkpoint()
     rounds, left = [handed], float("inf")
-    while left > tolerance:
-        arriving = handed.join(shares, F.col("customer_id") == F.col("voter")).groupBy(F.col("author").alias("customer_id"))
-        handed = arriving.agg(F.sum(F.col("trust") * F.col("share")).alias("trust")).checkpoint()
-        rounds.append(handed)
-        # Each later round hands on at most 85% of the one before.
-        left = (handed.agg(F.sum("trust")).first()[0] or 0.0) * HANDED_ON / (1 - HANDED_ON)
+    with BucketedTables(endorsements.sparkSession) as tables:
+        shares = tables.write(links.join(given, "voter").select("voter", "author", (HANDED_ON * F.col("n") / F.col("given")).alias("share")), "voter")
+        while left > tolerance:
+            # Joined where the shares lie: a broadcast would pass everybody's trust through the driver in each round.
+            holders = handed.withColumnRenamed("customer_id", "voter").hint("shuffle_hash")
+            arriving = shares.join(holders, "voter").groupBy(F.col("author").alias("customer_id"))
+            handed = arriving.agg(F.sum(F.col("trust") * F.col("share")).alias("trust")).checkpoint()
+            rounds.append(handed)
+            # Each later round hands on at most 85% of the one before.
+            left = (handed.agg(F.sum("trust")).first()[0] or 0.0) * HANDED_ON / (1 - HANDED_ON)
     held = reduce(DataFrame.unionByName, rounds).groupBy("customer_id").agg(F.sum("trust").alias("trust")).checkpoint()
     total = held.agg(F.sum("trust")).first()[0] or 1.0
     return held.withColumn("trust", F.col("trust") / total)
