@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rowcompare import duck_views
-from vellum.operators import biases
+from vellum.operators import biases, minhash
 from vellum.operators.biases import fit_biases
 from vellum.operators.components import linked_components
 from vellum.operators.minhash import near_duplicate_pairs
@@ -170,6 +170,18 @@ def test_a_text_copied_thousands_of_times_keeps_all_pairs(spark):
     assert [tuple(r) for r in found] == [(57 / 59, near, near), (1.0, same, same)]
 
 
+def test_only_texts_that_share_a_bucket_are_paired(spark, monkeypatch):
+    # Made-up texts: 200 that have nothing in common, and an edited copy of the first.
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(60))) for i in range(200)]
+    texts.append((200, texts[0][1] + " edit"))
+    paired, pair = [], minhash.pairs_within
+    monkeypatch.setattr(minhash, "pairs_within", lambda rows, key, member: paired.append((key, rows)) or pair(rows, key, member))
+    found = near_duplicate_pairs(spark.createDataFrame(texts, "id int, t string"), "id", "t").collect()
+    assert [tuple(r) for r in found] == [(0, 200, 58 / 59)]
+    buckets = next(rows for key, rows in paired if key == "bucket")
+    assert buckets.select("set_key").distinct().count() == 2
+
+
 def test_near_duplicates_recall_and_precision(spark):
     # Made-up texts: random word sequences and edited copies of them.
     rng = np.random.default_rng(7)

@@ -21,6 +21,7 @@ thousands of times, or of a crowded bucket, are formed by many tasks.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vellum.operators.joins import broadcast_if_small
 from vellum.operators.pairs import pairs_within
 from vellum.sources.workspace import ensure_checkpoint_dir
 
@@ -116,8 +117,12 @@ def near_duplicate_pairs(
 
     signed = reps.select("set_key", minhash_signature(F.col("sh"), bands * rows).alias("sig"))
     band_keys = F.array(*(F.xxhash64(F.lit(b), F.slice("sig", b * rows + 1, rows)) for b in range(bands)))
-    buckets = signed.select("set_key", F.explode(band_keys).alias("bucket")).checkpoint()
-    candidates = pairs_within(buckets, "bucket", "set_key").distinct()
+    banded = signed.select("set_key", band_keys.alias("buckets")).checkpoint()
+    buckets = banded.select("set_key", F.explode("buckets").alias("bucket"))
+    # Most buckets hold one text. Those go before any text's key is shuffled by bucket.
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket").checkpoint()
+    met = buckets.join(broadcast_if_small(shared), "bucket").checkpoint()
+    candidates = pairs_within(met, "bucket", "set_key").distinct()
     ra, rb = reps.toDF("a", "sh_a"), reps.toDF("b", "sh_b")
     verified = (
         candidates.join(ra, "a").join(rb, "b").select("a", "b", jaccard(F.col("sh_a"), F.col("sh_b")).alias("similarity"))
