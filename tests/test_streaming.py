@@ -184,6 +184,39 @@ def test_hourly_window_state_is_discarded(spark, tmp_path):
     assert VS.read_hourly_votes(spark, log).count() == 240
     # Of ten days, only votes of the last days can come again.
     assert max(op["numRowsTotal"] for op in last["state"]) < 240
+    seen = spark.read.format("statestore").option("path", ck).option("stateVarName", "seen").load()
+    assert 0 < seen.selectExpr("sum(size(list_element.ids))").first()[0] < 240
+
+
+def test_a_group_reads_its_state_once_however_many_rows_come():
+    # Made-up rows: 5,000 ids, then the same again with one more.
+    import pandas as pd
+
+    from vellum.streaming.first_seen import _FirstSeen
+
+    calls, stored = [], []
+
+    class Handle:
+        def getListState(self, name, schema):
+            return self
+
+        def registerTimer(self, at):
+            pass
+
+        def get(self):
+            calls.append("get")
+            return iter(list(stored))
+
+        def appendValue(self, value):
+            calls.append("append")
+            stored.append(value)
+
+    seen = _FirstSeen(["votes"], "at", ["id"])
+    seen.init(Handle())
+    batches = [pd.DataFrame({"id": range(n), "at": range(n), "votes": [str(k) for k in range(n)]}) for n in (5_000, 5_001)]
+    new = [list(pd.concat(seen.handleInputRows((0, 0), iter([b]), None))["id"]) for b in batches]
+    assert new == [list(range(5_000)), [5_000]]
+    assert calls == ["get", "append"] * 2
 
 
 def test_compacted_changelog_reads_the_same(spark, tmp_path):

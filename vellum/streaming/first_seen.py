@@ -6,8 +6,9 @@ seen, and an event-time timer clears it once the stream has passed the deadline.
 the state holds only ids that can still come again, a row dated ahead is remembered
 for as long as it takes, and no group grows with the stream.
 
-A row costs a lookup in the state for each of its ids. Copies in one micro-batch are
-settled before that, by the earliest arrival.
+A group reads the ids it has seen once per micro-batch and adds the new ones in one
+piece, so a row costs no lookup of its own. Copies in one micro-batch are settled by the
+earliest arrival.
 """
 
 from __future__ import annotations
@@ -34,22 +35,19 @@ class _FirstSeen(StatefulProcessor):
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._handle = handle
-        self._seen = handle.getMapState("seen", "kind int, id string", "seen boolean")
-
-    def _is_new(self, kind: int, ids: pd.Series) -> pd.Series:
-        new = ~ids.duplicated()
-        for place, value in ids[new].items():
-            if self._seen.containsKey((kind, value)):
-                new[place] = False
-            else:
-                self._seen.updateValue((kind, value), (True,))
-        return new
+        self._seen = handle.getListState("seen", "kind int, ids array<string>")
 
     def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
         batch = pd.concat(rows).sort_values(self._arrival, kind="stable", ignore_index=True)
         self._handle.registerTimer(int(key[0]))
+        seen: list[list[str]] = [[] for _ in self._ids]
+        for kind, ids in self._seen.get():
+            seen[kind].extend(ids)
         for kind, name in enumerate(self._ids):
-            batch[name] = self._is_new(kind, batch[name])
+            ids = batch[name]
+            batch[name] = ~(ids.duplicated() | ids.isin(seen[kind]))
+            if batch[name].any():
+                self._seen.appendValue((kind, ids[batch[name]].tolist()))
         yield batch.loc[batch[self._ids].any(axis=1), [*self._kept, *self._ids]]
 
     def handleExpiredTimer(self, key: Any, timerValues: Any, expiredTimerInfo: Any) -> Iterator[pd.DataFrame]:
