@@ -5,12 +5,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from vellum.plans.incremental import IncrementalProductSummary, delivered_on, delivery_date
 from vellum.plans.reviews import summarize_products
 from vellum.plans.votes import tally_votes
 from vellum.operators.dedup import first_votes
+from vellum.streaming.first_seen import _FirstSeen
 from vellum.streaming import reviews as RS
 from vellum.streaming import votes as VS
 from vellum.streaming.sinks import run_to_completion, use_rocksdb_state
@@ -188,35 +190,49 @@ def test_hourly_window_state_is_discarded(spark, tmp_path):
     assert 0 < seen.selectExpr("sum(size(list_element.ids))").first()[0] < 240
 
 
-def test_a_group_reads_its_state_once_however_many_rows_come():
-    # Made-up rows: 5,000 ids, then the same again with one more.
-    import pandas as pd
+class _CountedState:
+    """A group's state in memory that notes how often it is asked."""
+
+    def __init__(self):
+        self.calls, self.stored = [], []
 
-    from vellum.streaming.first_seen import _FirstSeen
+    def getListState(self, name, schema):
+        return self
 
-    calls, stored = [], []
+    def registerTimer(self, at):
+        pass
 
-    class Handle:
-        def getListState(self, name, schema):
-            return self
+    def get(self):
+        self.calls.append("get")
+        return iter(list(self.stored))
 
-        def registerTimer(self, at):
-            pass
+    def appendValue(self, value):
+        self.calls.append("append")
+        self.stored.append(value)
 
-        def get(self):
-            calls.append("get")
-            return iter(list(stored))
 
-        def appendValue(self, value):
-            calls.append("append")
-            stored.append(value)
+def _first_arrivals(state, ids, batches):
+    seen = _FirstSeen(ids, "at", ["id"])
+    seen.init(state)
+    return [pd.concat(seen.handleInputRows((0, 0), iter([b]), None)) for b in batches]
 
-    seen = _FirstSeen(["votes"], "at", ["id"])
-    seen.init(Handle())
+
+def test_a_group_reads_its_state_once_however_many_rows_come():
+    # Made-up rows: 5,000 ids, then the same again with one more.
+    state = _CountedState()
     batches = [pd.DataFrame({"id": range(n), "at": range(n), "votes": [str(k) for k in range(n)]}) for n in (5_000, 5_001)]
-    new = [list(pd.concat(seen.handleInputRows((0, 0), iter([b]), None))["id"]) for b in batches]
-    assert new == [list(range(5_000)), [5_000]]
-    assert calls == ["get", "append"] * 2
+    assert [list(new["id"]) for new in _first_arrivals(state, ["votes"], batches)] == [list(range(5_000)), [5_000]]
+    assert state.calls == ["get", "append"] * 2
+
+
+def test_rows_and_reviews_are_remembered_apart():
+    # Made-up rows: a review, then a copy of it, a later snapshot and a review named like the first row.
+    state = _CountedState()
+    batches = [pd.DataFrame([(0, 0, "1|a", "a")], columns=["id", "at", "rows", "reviews"])]
+    batches.append(pd.DataFrame([(1, 1, "1|a", "a"), (2, 2, "2|a", "a"), (3, 3, "3|b", "1|a")], columns=["id", "at", "rows", "reviews"]))
+    found = [new.values.tolist() for new in _first_arrivals(state, ["rows", "reviews"], batches)]
+    assert found == [[[0, True, True]], [[2, True, False], [3, True, True]]]
+    assert state.calls == ["get", "append", "append"] * 2
 
 
 def test_compacted_changelog_reads_the_same(spark, tmp_path):
